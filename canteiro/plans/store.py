@@ -49,6 +49,7 @@ class Write:
     frame: DataFrame | None
     mode: str = REPLACE
     note: str | None = None
+    path: str | None = None
 
 
 class TableStore:
@@ -123,6 +124,25 @@ class TableStore:
         return self.log().where((F.col("job") == job) & (F.col("mode") == MARK))
 
     # -- writing -----------------------------------------------------------
+    def stage(self, frame: DataFrame) -> str:
+        """Write ``frame`` once to an unpublished folder and return its path.
+
+        Later steps read the staged copy back, so a plan with side effects
+        (such as calls to a service) runs exactly once per commit.
+        """
+        path = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return path
+
+    def discard(self, path: str) -> None:
+        """Remove a staged folder this store wrote and never published."""
+        fs, hpath = self._fs(path)
+        fs.delete(hpath, True)
+
+    def adopt(self, job: str, namespace: str, table: str, path: str) -> int:
+        """Publish an existing Parquet file or folder as a table, without copying it."""
+        return self.commit(job, [Write(namespace, table, None, REPLACE, path=path)])
+
     def commit(self, job: str, writes: Iterable[Write]) -> int:
         """Write every table, then publish them all with one log file."""
         seq = self.next_seq()
@@ -131,8 +151,8 @@ class TableStore:
         rows = []
         try:
             for w in writes:
-                path = None
-                if w.mode != MARK:
+                path = w.path
+                if w.mode != MARK and path is None:
                     path = f"{self.root}/{w.namespace}/{w.table}/{seq:012d}-{uuid.uuid4().hex[:8]}"
                     w.frame.write.parquet(path)
                     written.append(path)

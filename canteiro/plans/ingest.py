@@ -75,7 +75,8 @@ class ArchiveRun:
         # One row per landed member: metadata for planning the CSV scans.
         return (
             self.members.where(F.col("arquivo").isNotNull())
-            .select("caminho", "membro", "tabela", "arquivo", "delimitador", "cabecalho", "encoding", "colunas")
+            .select("caminho", "membro", "tabela", "arquivo", "delimitador", "cabecalho", "fim_crlf", "encoding",
+                    "colunas")
             .collect()
         )
 
@@ -84,9 +85,9 @@ class ArchiveRun:
         groups: dict[tuple[str, str], list[T.Row]] = {}
         for m in self.member_groups():
             if table is None or m.tabela == table:
-                groups.setdefault((m.delimitador, m.cabecalho), []).append(m)
+                groups.setdefault((m.delimitador, m.cabecalho, bool(m.fim_crlf)), []).append(m)
         frames = []
-        for (delimiter, _), members in groups.items():
+        for (delimiter, _, crlf), members in groups.items():
             header = self.members.where(F.col("arquivo") == members[0].arquivo).select("cabecalho_linha").first()[0]
             columns = header_fields(header, delimiter)
             owners = self.spark.createDataFrame(
@@ -94,7 +95,7 @@ class ArchiveRun:
                 "arquivo string, caminho string, membro string, tabela string",
             )
             paths = [m.arquivo for m in members]
-            scanned = read_all_text(self.spark, paths, delimiter, columns)
+            scanned = read_all_text(self.spark, paths, delimiter, columns, crlf)
             # Landed file names are unique digests of (archive, member).
             scanned = scanned.withColumn("arquivo", F.regexp_extract("__file", "[^/]+$", 0))
             # One row per landed member: bounded by the member list.
@@ -127,12 +128,14 @@ class ArchiveRun:
         stats = {(r.caminho, r.membro): r for r in self.file_stats.collect()}
         members: dict[str, list[dict]] = {}
         for m in self.members.select(
-            "caminho", "membro", "tabela", "arquivo", "delimitador", "cabecalho_linha", "encoding", "colunas", "erro"
+            "caminho", "membro", "tabela", "arquivo", "delimitador", "cabecalho_linha", "fim_crlf", "encoding",
+            "colunas", "erro"
         ).collect():
             s = stats.get((m.caminho, m.membro))
             members.setdefault(m.caminho, []).append({
                 "membro": m.membro, "tabela": m.tabela, "arquivo": m.arquivo, "delimitador": m.delimitador,
-                "cabecalho_linha": m.cabecalho_linha, "encoding": m.encoding, "colunas": m.colunas,
+                "cabecalho_linha": m.cabecalho_linha, "fim_crlf": bool(m.fim_crlf), "encoding": m.encoding,
+                "colunas": m.colunas,
                 "erro": m.erro, "linhas": None if s is None else s.linhas,
                 "ruins": None if s is None else s.ruins,
             })
@@ -182,14 +185,18 @@ def ingest_archives(store: TableStore, archives: DataFrame, budget: int = 0,
     ) if done else archives
     run = ArchiveRun(store, pending, budget, prefix)
     summary = run.archive_summary()
+    if stop_after is not None:
+        summary = summary[:max(0, stop_after)]
     accepted = [a for a in summary if a["motivo"] is None and a["parse_ok"]]
+    # Tables loaded by earlier archives of this call. A table that a later
+    # archive replaces is not written, but it counts as readable in between.
+    loaded_here: set[str] = set()
     results = []
     try:
-        for i, a in enumerate(summary):
-            if stop_after is not None and i >= stop_after:
-                break
+        for a in summary:
             if a["motivo"] in arch.UNAVAILABLE:
-                result = STALE if _required_readable(store, required) else FAILED
+                from_store = [t for t in required if t not in loaded_here]
+                result = STALE if _required_readable(store, from_store) else FAILED
             elif a["motivo"] is not None or not a["parse_ok"]:
                 result = FAILED
             else:
@@ -204,6 +211,7 @@ def ingest_archives(store: TableStore, archives: DataFrame, budget: int = 0,
                     note = json.dumps({"caminho": a["caminho"], "membro": m["membro"], "encoding": m["encoding"],
                                        "linhas": m["linhas"], "colunas": m["colunas"]})
                     writes.append(Write(RAW, m["tabela"], rows, REPLACE, note=note))
+                loaded_here.update(m["tabela"] for m in a["members"])
             writes.append(Write("", "archive", None, MARK,
                                 note=json.dumps({"caminho": a["caminho"], "resultado": result})))
             store.commit(JOB, writes)
@@ -215,7 +223,7 @@ def ingest_archives(store: TableStore, archives: DataFrame, budget: int = 0,
 
 def _member_table(spark: SparkSession, member: dict) -> DataFrame:
     columns = header_fields(member["cabecalho_linha"], member["delimitador"])
-    rows = read_all_text(spark, [member["arquivo"]], member["delimitador"], columns)
+    rows = read_all_text(spark, [member["arquivo"]], member["delimitador"], columns, member["fim_crlf"])
     return rows.select(*columns, POSITION)
 
 

@@ -48,8 +48,13 @@ def dialects(members: DataFrame) -> DataFrame:
     ).drop("__campos")
 
 
+def _without_record_end(last: Column) -> Column:
+    """The last field without the CR that ended its record; empty gives NULL."""
+    return F.nullif(F.regexp_replace(last, "\r$", ""), F.lit(""))
+
+
 def read_all_text(spark: SparkSession, paths: Sequence[str], delimiter: str,
-                  columns: Sequence[str]) -> DataFrame:
+                  columns: Sequence[str], crlf: bool = False) -> DataFrame:
     """Rows of landed UTF-8 CSV files sharing one delimiter and header.
 
     Every value is text; empty fields are NULL; quoted fields may hold
@@ -58,12 +63,19 @@ def read_all_text(spark: SparkSession, paths: Sequence[str], delimiter: str,
     ``posicao`` is the record's 1-based number after the header, taken from
     the order the single task reads the file in. A record whose field count
     differs from the header leaves its raw text in ``__corrupt``.
+
+    With ``crlf`` (files whose lines end in CR LF) records are split at LF
+    only, so a CR LF inside a quoted value is kept as written; the CR that
+    ends each record is then removed from the last field.
     """
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in columns] + [T.StructField(CORRUPT, T.StringType())]
     )
+    reader = spark.read.schema(schema)
+    if crlf:
+        reader = reader.option("lineSep", "\n")
     rows = (
-        spark.read.schema(schema)
+        reader
         .option("header", True)
         .option("sep", delimiter)
         .option("quote", '"')
@@ -76,6 +88,7 @@ def read_all_text(spark: SparkSession, paths: Sequence[str], delimiter: str,
         .option("ignoreTrailingWhiteSpace", False)
         .csv(list(paths))
         .withColumn("__file", F.col("_metadata.file_path"))
+        .withColumn(columns[-1], _without_record_end(F.col(columns[-1])) if crlf else F.col(columns[-1]))
         # The reader refuses plans that read only the corrupt-record column,
         # so the flag also reads the first field.
         .withColumn(

@@ -38,6 +38,7 @@ MEMBER_SCHEMA = T.StructType(
         T.StructField("caracteres", T.LongType()),
         T.StructField("linhas_fisicas", T.LongType()),
         T.StructField("cabecalho_linha", T.StringType()),
+        T.StructField("fim_crlf", T.BooleanType()),
         T.StructField("arquivo", T.StringType()),
         T.StructField("erro", T.StringType()),
     ]
@@ -88,14 +89,18 @@ def _scan(open_member) -> dict:
     return {"size": size, "crc": crc, "head": head, "valid_utf8": valid, "has_c1": has_c1}
 
 
-def _decode_to(open_member, encoding: str, sink) -> tuple[int, int, str]:
-    """Decode and write UTF-8 text; returns code points, CRLF pairs, header line."""
+def _decode_to(open_member, encoding: str, sink) -> tuple[int, int, str, bool]:
+    """Decode and write UTF-8 text.
+
+    Returns code points, CRLF pairs, the header line and whether that line
+    ends with a carriage return (CRLF line ends).
+    """
     codec = {"utf-8": "utf-8-sig", "utf-16": "utf-16"}.get(encoding, encoding)
     errors = "replace" if encoding == "cp1252" else "strict"
     decoder = codecs.getincrementaldecoder(codec)(errors)
     chars, crlf, pending_cr = 0, 0, False
     header_parts: list[str] = []
-    header_done = False
+    header_done, header_crlf = False, False
     with open_member() as raw:
         while True:
             chunk = raw.read(CHUNK_BYTES)
@@ -109,10 +114,11 @@ def _decode_to(open_member, encoding: str, sink) -> tuple[int, int, str]:
                     cut = min((i for i in (text.find("\r"), text.find("\n")) if i >= 0), default=-1)
                     header_parts.append(text if cut < 0 else text[:cut])
                     header_done = cut >= 0
+                    header_crlf = header_done and text[cut] == "\r"
                 sink.write(text.encode("utf-8"))
             if final:
                 break
-    return chars, crlf, "".join(header_parts)
+    return chars, crlf, "".join(header_parts), header_crlf
 
 
 def land_members(members: DataFrame, landing: str, tasks: int | None = None) -> DataFrame:
@@ -146,20 +152,20 @@ def land_members(members: DataFrame, landing: str, tasks: int | None = None) ->
                     confere = scan["size"] == int(declarado) and scan["crc"] == info.CRC
                 except (zipfile.BadZipFile, OSError, EOFError, zlib.error) as exc:
                     scan, confere, error = None, False, f"extract: {exc}"
-                encoding = chars = crlf = header = None
+                encoding = chars = crlf = header = header_crlf = None
                 com_bom = None
                 if scan is not None:
                     encoding = encoding_of(scan["head"], scan["valid_utf8"], scan["has_c1"])
                     com_bom = scan["head"][:2] in UTF16_MARKS or scan["head"][:3] == UTF8_MARK
                     try:
                         with filesystem.open_output_stream(target) as sink:
-                            chars, crlf, header = _decode_to(opener, encoding, sink)
+                            chars, crlf, header, header_crlf = _decode_to(opener, encoding, sink)
                     except (UnicodeDecodeError, zipfile.BadZipFile, OSError) as exc:
                         error = f"decode: {exc}"
                 out.append((
                     caminho, membro, tabela, int(declarado),
                     None if scan is None else scan["size"], confere, encoding, com_bom,
-                    chars, crlf, header, target if error is None else None, error,
+                    chars, crlf, header, header_crlf, target if error is None else None, error,
                 ))
             yield pd.DataFrame(out, columns=MEMBER_SCHEMA.fieldNames())
 

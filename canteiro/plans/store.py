@@ -58,6 +58,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # The log as read once, then extended by this writer's own commits.
+        self._rows: list[T.Row] | None = None
 
     # -- log -------------------------------------------------------------
     def _log_glob(self) -> str:
@@ -73,23 +75,29 @@ class TableStore:
         fs, hpath = self._fs(path)
         return bool(fs.exists(hpath))
 
-    def log(self) -> DataFrame:
-        """Every committed change, one row per table per commit."""
+    def _read_log(self) -> list[T.Row]:
         if not self._exists(f"{self.root}/_log"):
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+            return []
         fs, hpath = self._fs(f"{self.root}/_log")
         if len(fs.listStatus(hpath)) == 0:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_glob())
+            return []
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_glob()).orderBy("seq").collect()
 
     def _log_rows(self) -> list[T.Row]:
-        # The log is metadata (one row per table per commit), never data.
-        return self.log().orderBy("seq").collect()
+        # The log is metadata (one row per table per commit), never data. With
+        # one writer at a time, the copy read at the start stays complete once
+        # this writer's commits are added to it.
+        if self._rows is None:
+            self._rows = self._read_log()
+        return self._rows
+
+    def log(self) -> DataFrame:
+        """Every committed change, one row per table per commit."""
+        return self.spark.createDataFrame(self._log_rows(), LOG_SCHEMA)
 
     def next_seq(self) -> int:
-        rows = self.log().agg(F.max("seq")).collect()
-        current = rows[0][0]
-        return 1 if current is None else int(current) + 1
+        rows = self._log_rows()
+        return 1 if not rows else max(r.seq for r in rows) + 1
 
     # -- reading -----------------------------------------------------------
     def current_paths(self, namespace: str | None = None) -> dict[tuple[str, str], list[str]]:
@@ -160,6 +168,7 @@ class TableStore:
             entry = self.spark.createDataFrame(rows, LOG_SCHEMA)
             log_path = f"{self.root}/_log/{seq:012d}-{uuid.uuid4().hex[:8]}"
             entry.coalesce(1).write.parquet(log_path)
+            self._log_rows().extend(T.Row(**dict(zip(LOG_SCHEMA.fieldNames(), r))) for r in rows)
         except BaseException:
             for path in written:
                 fs, hpath = self._fs(path)

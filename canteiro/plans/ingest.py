@@ -32,6 +32,8 @@ JOB = "ingest"
 # Raw tables the later jobs need.
 REQUIRED_TABLES = ("obras", "areas")
 LOADED, STALE, FAILED = "loaded", "stale", "failed"
+# Partition column of the staged raw records: the landed file of each member.
+MEMBER_PART = "membro_arquivo"
 
 
 class ArchiveRun:
@@ -75,12 +77,12 @@ class ArchiveRun:
         # One row per landed member: metadata for planning the CSV scans.
         return (
             self.members.where(F.col("arquivo").isNotNull())
-            .select("caminho", "membro", "tabela", "arquivo", "delimitador", "cabecalho", "fim_crlf", "encoding",
-                    "colunas")
+            .select("caminho", "membro", "tabela", "arquivo", "delimitador", "cabecalho", "cabecalho_linha",
+                    "fim_crlf", "encoding", "colunas")
             .collect()
         )
 
-    def rows(self, table: str | None = None) -> DataFrame | None:
+    def rows(self, table: str | None = None, positions: bool = True) -> DataFrame | None:
         """Parsed records of the landed members (optionally of one table)."""
         groups: dict[tuple[str, str], list[T.Row]] = {}
         for m in self.member_groups():
@@ -88,14 +90,13 @@ class ArchiveRun:
                 groups.setdefault((m.delimitador, m.cabecalho, bool(m.fim_crlf)), []).append(m)
         frames = []
         for (delimiter, _, crlf), members in groups.items():
-            header = self.members.where(F.col("arquivo") == members[0].arquivo).select("cabecalho_linha").first()[0]
-            columns = header_fields(header, delimiter)
+            columns = header_fields(members[0].cabecalho_linha, delimiter)
             owners = self.spark.createDataFrame(
                 [(m.arquivo.rsplit("/", 1)[-1], m.caminho, m.membro, m.tabela) for m in members],
                 "arquivo string, caminho string, membro string, tabela string",
             )
             paths = [m.arquivo for m in members]
-            scanned = read_all_text(self.spark, paths, delimiter, columns, crlf)
+            scanned = read_all_text(self.spark, paths, delimiter, columns, crlf, positions)
             # Landed file names are unique digests of (archive, member).
             scanned = scanned.withColumn("arquivo", F.regexp_extract("__file", "[^/]+$", 0))
             # One row per landed member: bounded by the member list.
@@ -111,7 +112,7 @@ class ArchiveRun:
     def file_stats(self) -> DataFrame:
         """Per member: data records and records whose field count is wrong."""
         if self._stats is None:
-            rows = self.rows()
+            rows = self.rows(positions=False)
             schema = "caminho string, membro string, linhas long, ruins long"
             if rows is None:
                 self._stats = self.spark.createDataFrame([], schema)
@@ -122,6 +123,28 @@ class ArchiveRun:
                 self._stats = self.spark.read.parquet(self.store.stage(stats))
         return self._stats
 
+    def stage_tables(self, members: list[dict]) -> dict[str, str]:
+        """Write the records of ``members`` once, ready to publish.
+
+        One Spark job per CSV dialect and header writes every member of that
+        kind in parallel, one folder per member (partitioned by landed file),
+        with the header's columns and ``posicao`` only. Returns each member's
+        folder by landed file path; members without records get none.
+        """
+        groups: dict[tuple, list[dict]] = {}
+        for m in members:
+            columns = tuple(header_fields(m["cabecalho_linha"], m["delimitador"]))
+            groups.setdefault((m["delimitador"], columns, m["fim_crlf"]), []).append(m)
+        folders = {}
+        for (delimiter, columns, crlf), group in groups.items():
+            rows = read_all_text(self.spark, [m["arquivo"] for m in group], delimiter, list(columns), crlf)
+            part = F.regexp_extract("__file", "[^/]+$", 0).alias(MEMBER_PART)
+            path = self.store.stage(rows.select(*columns, POSITION, part), partition_by=[MEMBER_PART])
+            for m in group:
+                if m["linhas"]:
+                    folders[m["arquivo"]] = f"{path}/{MEMBER_PART}={m['arquivo'].rsplit('/', 1)[-1]}"
+        return folders
+
     def archive_summary(self) -> list[dict]:
         """One entry per archive, in arrival order, with its members' metadata."""
         checks = {r.caminho: r.motivo for r in self.checks.collect()}
@@ -188,8 +211,16 @@ def ingest_archives(store: TableStore, archives: DataFrame, budget: int = 0,
     if stop_after is not None:
         summary = summary[:max(0, stop_after)]
     accepted = [a for a in summary if a["motivo"] is None and a["parse_ok"]]
-    # Tables loaded by earlier archives of this call. A table that a later
-    # archive replaces is not written, but it counts as readable in between.
+    # Each accepted archive publishes its tables, except those that a later
+    # archive of this call replaces before anyone reads them.
+    published = []
+    for i, a in enumerate(accepted):
+        later = {m["tabela"] for b in accepted[i + 1:] for m in b["members"]}
+        published.extend(m for m in a["members"] if m["tabela"] not in later)
+    folders = run.stage_tables(published)
+    published_ids = {id(m) for m in published}
+    # Tables loaded by earlier archives of this call. A table that is not
+    # written because a later archive replaces it counts as readable in between.
     loaded_here: set[str] = set()
     results = []
     try:
@@ -203,14 +234,14 @@ def ingest_archives(store: TableStore, archives: DataFrame, budget: int = 0,
                 result = LOADED
             writes = []
             if result == LOADED:
-                later = {m["tabela"] for b in accepted[accepted.index(a) + 1:] for m in b["members"]}
                 for m in a["members"]:
-                    if m["tabela"] in later:
-                        continue  # replaced by a later archive of this run before anyone reads it
-                    rows = _member_table(store.spark, m)
+                    if id(m) not in published_ids:
+                        continue
                     note = json.dumps({"caminho": a["caminho"], "membro": m["membro"], "encoding": m["encoding"],
                                        "linhas": m["linhas"], "colunas": m["colunas"]})
-                    writes.append(Write(RAW, m["tabela"], rows, REPLACE, note=note))
+                    folder = folders.get(m["arquivo"])
+                    frame = None if folder else _empty_member_table(store.spark, m)
+                    writes.append(Write(RAW, m["tabela"], frame, REPLACE, note=note, path=folder))
                 loaded_here.update(m["tabela"] for m in a["members"])
             writes.append(Write("", "archive", None, MARK,
                                 note=json.dumps({"caminho": a["caminho"], "resultado": result})))
@@ -221,10 +252,12 @@ def ingest_archives(store: TableStore, archives: DataFrame, budget: int = 0,
     return results
 
 
-def _member_table(spark: SparkSession, member: dict) -> DataFrame:
+def _empty_member_table(spark: SparkSession, member: dict) -> DataFrame:
+    """The raw table of a member with a header and no records."""
     columns = header_fields(member["cabecalho_linha"], member["delimitador"])
-    rows = read_all_text(spark, [member["arquivo"]], member["delimitador"], columns, member["fim_crlf"])
-    return rows.select(*columns, POSITION)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
+                          + [T.StructField(POSITION, T.LongType())])
+    return spark.createDataFrame([], schema)
 
 
 # -- reports ------------------------------------------------------------------

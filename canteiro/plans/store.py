@@ -62,9 +62,6 @@ class TableStore:
         self._rows: list[T.Row] | None = None
 
     # -- log -------------------------------------------------------------
-    def _log_glob(self) -> str:
-        return f"{self.root}/_log/*"
-
     def _fs(self, path: str):
         jvm = self.spark._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -81,7 +78,8 @@ class TableStore:
         fs, hpath = self._fs(f"{self.root}/_log")
         if len(fs.listStatus(hpath)) == 0:
             return []
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_glob()).orderBy("seq").collect()
+        # Reading the folder (not a glob) skips hidden entries still being written.
+        return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log").orderBy("seq").collect()
 
     def _log_rows(self) -> list[T.Row]:
         # The log is metadata (one row per table per commit), never data. With
@@ -132,14 +130,19 @@ class TableStore:
         return self.log().where((F.col("job") == job) & (F.col("mode") == MARK))
 
     # -- writing -----------------------------------------------------------
-    def stage(self, frame: DataFrame) -> str:
+    def stage(self, frame: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``frame`` once to an unpublished folder and return its path.
 
         Later steps read the staged copy back, so a plan with side effects
-        (such as calls to a service) runs exactly once per commit.
+        (such as calls to a service) runs exactly once per commit. A staged
+        folder, or one of its partition folders, can later be published as a
+        table without copying it.
         """
         path = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        frame.write.parquet(path)
+        writer = frame.write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     def discard(self, path: str) -> None:
@@ -151,6 +154,36 @@ class TableStore:
         """Publish an existing Parquet file or folder as a table, without copying it."""
         return self.commit(job, [Write(namespace, table, None, REPLACE, path=path)])
 
+    def _write_log_entry(self, seq: int, rows: list[tuple]) -> None:
+        """Write one commit's log rows as one small file, made visible by a rename.
+
+        The file is first written under a hidden name, which readers skip, and
+        then renamed into place, so a reader sees the whole entry or none of it.
+        """
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+
+        root = f"{self.root}/_log"
+        if "://" in root:
+            filesystem, base = pafs.FileSystem.from_uri(root)
+        else:
+            filesystem, base = pafs.LocalFileSystem(), root.removeprefix("file:")
+        filesystem.create_dir(base, recursive=True)
+        names = LOG_SCHEMA.fieldNames()
+        table = pa.Table.from_pylist(
+            [dict(zip(names, r)) for r in rows],
+            schema=pa.schema([
+                ("seq", pa.int64(), False), ("job", pa.string(), False), ("namespace", pa.string(), False),
+                ("table_name", pa.string(), False), ("mode", pa.string(), False), ("path", pa.string()),
+                ("note", pa.string()), ("committed_at", pa.timestamp("us"), False),
+            ]),
+        )
+        name = f"{seq:012d}-{uuid.uuid4().hex[:8]}.parquet"
+        hidden = f"{base}/.{name}"
+        pq.write_table(table, hidden, filesystem=filesystem)
+        filesystem.move(hidden, f"{base}/{name}")
+
     def commit(self, job: str, writes: Iterable[Write]) -> int:
         """Write every table, then publish them all with one log file."""
         seq = self.next_seq()
@@ -165,9 +198,7 @@ class TableStore:
                     w.frame.write.parquet(path)
                     written.append(path)
                 rows.append((seq, job, w.namespace, w.table, w.mode, path, w.note, now))
-            entry = self.spark.createDataFrame(rows, LOG_SCHEMA)
-            log_path = f"{self.root}/_log/{seq:012d}-{uuid.uuid4().hex[:8]}"
-            entry.coalesce(1).write.parquet(log_path)
+            self._write_log_entry(seq, rows)
             self._log_rows().extend(T.Row(**dict(zip(LOG_SCHEMA.fieldNames(), r))) for r in rows)
         except BaseException:
             for path in written:

@@ -54,14 +54,15 @@ def _without_record_end(last: Column) -> Column:
 
 
 def read_all_text(spark: SparkSession, paths: Sequence[str], delimiter: str,
-                  columns: Sequence[str], crlf: bool = False) -> DataFrame:
+                  columns: Sequence[str], crlf: bool = False, positions: bool = True) -> DataFrame:
     """Rows of landed UTF-8 CSV files sharing one delimiter and header.
 
     Every value is text; empty fields are NULL; quoted fields may hold
     delimiters, doubled quotes and line breaks, so files are read whole
     (``multiLine``), one task per file. ``__file`` names the source file and
     ``posicao`` is the record's 1-based number after the header, taken from
-    the order the single task reads the file in. A record whose field count
+    the order the single task reads the file in (numbering needs a second
+    pass over the files; ``positions=False`` skips it). A record whose field count
     differs from the header leaves its raw text in ``__corrupt``.
 
     With ``crlf`` (files whose lines end in CR LF) records are split at LF
@@ -95,8 +96,10 @@ def read_all_text(spark: SparkSession, paths: Sequence[str], delimiter: str,
             MALFORMED,
             F.col(CORRUPT).isNotNull() & (F.length(F.coalesce(F.col(columns[0]), F.lit(""))) >= 0),
         )
-        .withColumn("__row_id", F.monotonically_increasing_id())
     )
+    if not positions:
+        return rows
+    rows = rows.withColumn("__row_id", F.monotonically_increasing_id())
     first = rows.groupBy("__file").agg(F.min("__row_id").alias("__first"))
     # One row per file: the offsets are as small as the list of files.
     numbered = rows.join(F.broadcast(first), "__file")

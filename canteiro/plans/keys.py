@@ -21,9 +21,14 @@ from canteiro.plans.store import TableStore, Write
 from canteiro.session import fresh_folder
 from canteiro.sources.tables import COMPANIES, PARTNERS, WORKS, read_table
 
-# Relative standard deviation asked of the distinct-count sketches.
-PENDING_ESTIMATE_RSD = 0.005
-STATE_ESTIMATE_RSD = 0.01
+# Size of the distinct-count sketches (HyperLogLog with 2^18 buckets): about
+# 0.2% relative standard error, in a buffer of at most 256 KB per task.
+SKETCH_LG_K = 18
+
+
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Estimated distinct count of ``col`` from a mergeable HyperLogLog sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
 def base_rows(works: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
@@ -69,7 +74,7 @@ def estimate_pending_lookups(spark: SparkSession, folder: str) -> DataFrame:
     keys = keyed_base_rows(works).select("cnpj")
     pending = keys.join(companies.select("cnpj"), "cnpj", "left_anti")
     return pending.agg(
-        F.approx_count_distinct("cnpj", PENDING_ESTIMATE_RSD).cast("double").alias("pendentes_estimados")
+        approx_distinct("cnpj").alias("pendentes_estimados")
     )
 
 
@@ -77,7 +82,7 @@ def approx_distinct_responsibles_by_state(spark: SparkSession, folder: str) -> D
     """Approximate number of distinct valid responsible ids per state of the works."""
     keyed = keyed_base_rows(read_table(spark, folder, WORKS))
     return keyed.groupBy("uf").agg(
-        F.approx_count_distinct("cnpj", STATE_ESTIMATE_RSD).cast("double").alias("ids_estimados")
+        approx_distinct("cnpj").alias("ids_estimados")
     )
 
 

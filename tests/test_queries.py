@@ -93,3 +93,18 @@ def test_query_matches_its_sql(spark, folders, connections, name, query, sql):
         want = res.fetchall()
         assert df.columns == [d[0] for d in res.description]
         assert _rows(got) == _rows(want), folder
+
+
+def test_estimates_are_within_their_bounds(spark, folders):
+    from pyspark.sql import functions as F
+
+    for folder in folders:
+        exact = keys.pending_keys(spark, folder).count()
+        estimate = keys.estimate_pending_lookups(spark, folder).first()[0]
+        assert abs(estimate - exact) <= 0.02 * exact, folder
+        keyed = keys.keyed_base_rows(keys.read_table(spark, folder, "obras"))
+        exact_by_state = {r.uf: r.n for r in keyed.groupBy("uf").agg(F.count_distinct("cnpj").alias("n")).collect()}
+        got = {r.uf: r.ids_estimados for r in keys.approx_distinct_responsibles_by_state(spark, folder).collect()}
+        assert set(got) == set(exact_by_state)
+        for uf, n in exact_by_state.items():
+            assert abs(got[uf] - n) <= 0.05 * n, (folder, uf)

@@ -54,6 +54,42 @@ def table_name_from_member(member: str, prefix: str = DIGIT_PREFIX) -> str | Non
     return table
 
 
+def open_archive(caminho: str, data) -> zipfile.ZipFile:
+    """The ZIP directory of an archive given as bytes, or, when the bytes are
+    NULL, of the landed file at ``caminho`` on any file system pyarrow reaches.
+
+    A landed file is opened for random access: only its directory and the
+    members read later are fetched, never the whole file.
+    """
+    if data is not None:
+        return zipfile.ZipFile(io.BytesIO(bytes(data)))
+    from pyarrow import fs as pafs
+
+    if "://" in caminho:
+        filesystem, where = pafs.FileSystem.from_uri(caminho)
+    else:
+        filesystem, where = pafs.LocalFileSystem(), caminho.removeprefix("file:")
+    return zipfile.ZipFile(filesystem.open_input_file(where))
+
+
+def landed_archives(spark, pattern: str) -> DataFrame:
+    """Archives landed as files matching ``pattern`` (a path or glob), as rows of
+    caminho, conteudo (NULL: tasks open the file), tamanho and recebido_em.
+
+    Only file metadata is read here. The size announced is the size found, so
+    a cut-short download shows up as a ZIP that does not open. Empty files are
+    not listed by Spark's file source.
+    """
+    files = spark.read.format("binaryFile").load(pattern).select("path", "length", "modificationTime")
+    return files.select(
+        F.col("path").alias("caminho"),
+        F.lit(None).cast("binary").alias("conteudo"),
+        F.col("length").alias("tamanho"),
+        F.col("length").alias("recebido_bytes"),
+        F.col("modificationTime").alias("recebido_em"),
+    )
+
+
 def list_members(archives: DataFrame, path: str = "caminho", content: str = "conteudo",
                  prefix: str = DIGIT_PREFIX) -> DataFrame:
     """One row per archive member (``LISTING_SCHEMA``).
@@ -67,7 +103,7 @@ def list_members(archives: DataFrame, path: str = "caminho", content: str = "con
             out = []
             for caminho, data in zip(pdf[path], pdf[content]):
                 try:
-                    infos = zipfile.ZipFile(io.BytesIO(bytes(data))).infolist()
+                    infos = open_archive(caminho, data).infolist()
                 except (zipfile.BadZipFile, ValueError, OSError):
                     out.append((caminho, False, None, None, None, None, None, None))
                     continue
@@ -105,9 +141,12 @@ def violations(archives: DataFrame, listing: DataFrame, budget: int = 0,
         F.bool_or(F.col("csv") & F.col("tabela").isNull()).alias("sem_nome"),
         F.sum(F.when(F.col("csv"), F.col("tamanho"))).alias("total"),
     )
+    received = F.length(content)
+    if "recebido_bytes" in archives.columns:
+        received = F.coalesce(received, F.col("recebido_bytes"))
     sized = archives.select(
         F.col(path).alias("caminho"),
-        F.length(content).alias("__bytes"),
+        received.alias("__bytes"),
         F.col(size).alias("__anunciado"),
     )
     joined = sized.join(per_archive, "caminho", "left")

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import codecs
 import hashlib
-import io
 import zipfile
 import zlib
 
@@ -20,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from canteiro.sources.archives import open_archive
+
 CHUNK_BYTES = 8 * 1024 * 1024
 
 UTF16_MARKS = (b"\xff\xfe", b"\xfe\xff")
@@ -124,7 +125,8 @@ def _decode_to(open_member, encoding: str, sink) -> tuple[int, int, str, bool]:
 def land_members(members: DataFrame, landing: str, tasks: int | None = None) -> DataFrame:
     """Unpack, check, decode and land each member (``MEMBER_SCHEMA``).
 
-    ``members`` holds caminho, conteudo (the archive bytes), membro, tamanho
+    ``members`` holds caminho, conteudo (the archive bytes, or NULL for a
+    landed file at caminho), membro, tamanho
     and tabela. Landed files go under ``landing``, a folder every executor and
     the CSV reader can reach; the job that lands them removes them.
     """
@@ -138,7 +140,7 @@ def land_members(members: DataFrame, landing: str, tasks: int | None = None) ->
             for caminho, data, membro, declarado, tabela in zip(
                 pdf["caminho"], pdf["conteudo"], pdf["membro"], pdf["tamanho"], pdf["tabela"]
             ):
-                archive = zipfile.ZipFile(io.BytesIO(bytes(data)))
+                archive = open_archive(caminho, data)
                 info = archive.getinfo(membro)
 
                 def opener(archive=archive, info=info):

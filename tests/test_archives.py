@@ -169,3 +169,31 @@ def test_rerun_skips_handled_archives(spark, scratch):
     seq = store.next_seq()
     assert ingest_archives(store, df) == []
     assert store.next_seq() == seq
+
+
+def test_landed_files_load_like_archive_rows(spark, scratch):
+    import os
+
+    from canteiro.session import fresh_folder
+
+    good = zip_bytes([("obras.csv", csv_bytes(WORK_HEADER, WORK_ROWS, encoding="cp1252")),
+                      ("dados\\Áreas.csv", csv_bytes(AREA_HEADER, AREA_ROWS, sep="\t"))])
+    landing = fresh_folder(spark, "landing")
+    contents = {"1.zip": good, "2.zip": b"<html>", "3.zip": good[: len(good) // 2]}
+    for i, (name, data) in enumerate(contents.items()):
+        path = os.path.join(landing, name)
+        with open(path, "wb") as f:
+            f.write(data)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    files = arch.landed_archives(spark, landing + "/*.zip")
+    assert files.where("conteudo IS NOT NULL").count() == 0
+    checks = {r.caminho.rsplit("/", 1)[-1]: r.motivo
+              for r in arch.violations(files, arch.list_members(files)).collect()}
+    assert checks == {"1.zip": None, "2.zip": "nao_zip", "3.zip": "nao_zip"}
+    from_files = TableStore(spark, scratch)
+    results = ingest_archives(from_files, files)
+    assert [r["resultado"] for r in results] == ["loaded", "stale", "stale"]
+    from_rows = TableStore(spark, fresh_folder(spark, "rows"))
+    ingest_archives(from_rows, archive_rows(spark, [("1.zip", good)]))
+    for table, columns in (("obras", WORK_HEADER), ("areas", AREA_HEADER)):
+        assert raw_rows(from_files, table, columns + ["posicao"]) == raw_rows(from_rows, table, columns + ["posicao"])

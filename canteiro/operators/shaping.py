@@ -54,7 +54,9 @@ def company_table_rows(results: DataFrame) -> DataFrame:
     ``ok`` rows are shaped from the settling body; other outcomes keep only the
     key, lookup time and status, with capital 0.0.
     """
-    v = parse_body("corpo")
+    # Parsed once per row; every column reads its field from this variant.
+    parsed = results.withColumn("__v", F.when(F.col("status_consulta") == "ok", parse_body("corpo")))
+    v = F.col("__v")
     ok = F.col("status_consulta") == "ok"
     payload = company_payload(v)
     cols = []
@@ -65,7 +67,7 @@ def company_table_rows(results: DataFrame) -> DataFrame:
             cols.append(F.when(ok, payload[f.name]).otherwise(F.lit(0.0)).alias(f.name))
         else:
             cols.append(F.when(ok, payload[f.name]).cast(f.dataType).alias(f.name))
-    return results.select(*cols)
+    return parsed.select(*cols)
 
 
 def partner_rows(answers: DataFrame, body: str = "corpo", extra: tuple[str, ...] = ()) -> DataFrame:

@@ -6,6 +6,7 @@ import csv
 import io
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,12 +36,18 @@ def header_fields(header: str, delimiter: str) -> list[str]:
     return next(csv.reader(io.StringIO(header), delimiter=delimiter, quotechar='"'), [])
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _header_fields_column(headers: pd.Series, delimiters: pd.Series) -> pd.Series:
+    """Header field names, split with ``"`` quoting; one call per Arrow batch."""
+    return pd.Series([
+        header_fields(h, d) if isinstance(h, str) else None for h, d in zip(headers, delimiters)
+    ])
+
+
 def dialects(members: DataFrame) -> DataFrame:
     """Delimiter, field count and field names of each landed member's header."""
     with_sep = members.withColumn("delimitador", delimiter_of(F.col("cabecalho_linha")))
-    fields = F.udf(lambda h, d: header_fields(h, d) if h is not None else None,
-                   T.ArrayType(T.StringType()))
-    parsed = with_sep.withColumn("__campos", fields("cabecalho_linha", "delimitador"))
+    parsed = with_sep.withColumn("__campos", _header_fields_column("cabecalho_linha", "delimitador"))
     return parsed.select(
         "*",
         F.size("__campos").cast("int").alias("colunas"),

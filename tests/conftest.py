@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -15,8 +14,9 @@ from canteiro.session import local_session  # noqa: E402
 
 @pytest.fixture(scope="session")
 def spark():
-    root = tempfile.mkdtemp(prefix="canteiro-tests-")
-    session = local_session("*", 8, checkpoint_dir=root)
+    # Jobs write under spark.checkpoint.dir; only when it is unset does the
+    # local session get a fresh temporary folder (see canteiro.session).
+    session = local_session("*", 8)
     yield session
     session.stop()
 

@@ -68,12 +68,13 @@ class TableStore:
         conf = self.spark._jsc.hadoopConfiguration()
         return hpath.getFileSystem(conf), hpath
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
+        """True when ``path`` exists on the store's file system."""
         fs, hpath = self._fs(path)
         return bool(fs.exists(hpath))
 
     def _read_log(self) -> list[T.Row]:
-        if not self._exists(f"{self.root}/_log"):
+        if not self.exists(f"{self.root}/_log"):
             return []
         fs, hpath = self._fs(f"{self.root}/_log")
         if len(fs.listStatus(hpath)) == 0:

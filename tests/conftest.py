@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from canteiro.session import local_session  # noqa: E402
+from canteiro.session import fresh_folder, local_session
 
 
 @pytest.fixture(scope="session")
@@ -38,8 +35,6 @@ def small_tables(data_root) -> str:
 @pytest.fixture
 def scratch(spark):
     """A fresh folder for one test's tables."""
-    from canteiro.session import fresh_folder
-
     return fresh_folder(spark, "test")
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from canteiro.plans.ingest import REQUIRED_TABLES, current_tables, handled_archives, ingest_archives
@@ -50,6 +51,24 @@ def archive_stream(spark: SparkSession, folder: str, pattern: str | None = None,
     return stream.parquet(folder)
 
 
+def landed_archive_stream(spark: SparkSession, folder: str, pattern: str = "*.zip",
+                          files_per_trigger: int | None = None) -> DataFrame:
+    """ZIP archives landing as files in ``folder``, read as a stream of file
+    metadata only (as ``landed_archives``): tasks open each archive themselves."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    stream = spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", pattern)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    files = stream.load(folder).select("path", "length", "modificationTime")
+    return files.select(
+        F.col("path").alias("caminho"),
+        F.lit(None).cast("binary").alias("conteudo"),
+        F.col("length").alias("tamanho"),
+        F.col("length").alias("recebido_bytes"),
+        F.col("modificationTime").alias("recebido_em"),
+    )
+
+
 def start_ingest(
     store: TableStore,
     stream: DataFrame,

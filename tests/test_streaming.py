@@ -44,3 +44,27 @@ def test_stream_with_stops_equals_batch_load(spark):
     assert starts == 4
     assert values(current_tables(store)) == values(current_tables(batch_store))
     assert {r.table_name: r.caminho for r in current_tables(store).collect()} == {"obras": "3.zip", "areas": "5.zip"}
+
+
+def test_stream_of_landed_zip_files(spark):
+    from canteiro.sources.archives import landed_archives
+    from canteiro.streaming.archives import landed_archive_stream
+
+    landing = fresh_folder(spark, "landed")
+    for i, (name, data) in enumerate(landed_archives_content()):
+        path = os.path.join(landing, name)
+        with open(path, "wb") as f:
+            f.write(data)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    batch_store = TableStore(spark, fresh_folder(spark, "batch"))
+    ingest_archives(batch_store, landed_archives(spark, landing + "/*.zip"))
+    store = TableStore(spark, fresh_folder(spark, "stream"))
+    stream = landed_archive_stream(spark, landing, files_per_trigger=2)
+    assert run_until_done(start_ingest(store, stream, fresh_folder(spark, "checkpoint")))
+    assert values(current_tables(store)) == values(current_tables(batch_store))
+    assert {r.table_name for r in current_tables(store).collect()} == {"obras", "areas"}
+
+
+def landed_archives_content():
+    # Empty files are not listed by the file source, so none is landed here.
+    return [(name, data) for name, data in landed_archives() if data]

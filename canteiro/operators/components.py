@@ -19,12 +19,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     high, low = F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
     tied = stored(links.where(F.col(left) != F.col(right)).select(high, low).distinct(), "links")
-    before = None
-    while True:
-        now = tied.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if now == before:
-            return tied
-        before = now
+    while not every_node_hangs_on_a_root(tied):
         both = tied.unionByName(tied.select(F.col("root").alias("node"), F.col("node").alias("root")))
         smallest = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
         outer = both.join(smallest, "node").where("root > node").select(F.col("root").alias("node"), F.col("least").alias("root"))
@@ -33,3 +28,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         inner = outer.join(smallest, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
         hung = smallest.select("node", F.col("least").alias("root"))
         tied = stored(inner.where("node <> root").unionByName(hung).distinct(), "links")
+    return tied
+
+
+def every_node_hangs_on_a_root(tied: DataFrame) -> bool:
+    """Whether each node has one root and no root hangs on another node."""
+    below = tied.select("node", F.lit(1).alias("above"), F.lit(0).alias("under"))
+    roots = tied.select(F.col("root").alias("node"), F.lit(0).alias("above"), F.lit(1).alias("under"))
+    ties = below.unionByName(roots).groupBy("node").agg(F.sum("above").alias("above"), F.max("under").alias("under"))
+    return ties.where("above > 1 OR above + under > 1").isEmpty()

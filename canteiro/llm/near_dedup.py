@@ -17,6 +17,8 @@ from canteiro.sources.tables import read_table, stored
 SIMILARITY = 0.8
 # Two texts of similarity 0.8 share one of 20 bands of 5 places with a chance of 99.96 %.
 BANDS, PLACES = 20, 5
+# A pass that links fewer of its pairs than this is the last.
+LEAST_YIELD = 0.01
 CHARS_AT_ONCE = 4_000_000
 
 
@@ -88,7 +90,8 @@ def similar_texts(nodes: DataFrame, rows: DataFrame, least: float) -> DataFrame:
     Texts with a band in common form a bucket. Its hub is the text with the most
     partners over all buckets, such as the original of many edited copies; the others
     are compared with it alone, so work grows with the members and not with their pairs.
-    Texts unlike their hub choose a new one among themselves, until a pass links no more.
+    Texts unlike their hub choose a new one among themselves, and so on until hardly any
+    comparison of a pass finds a link.
     """
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -101,20 +104,19 @@ def similar_texts(nodes: DataFrame, rows: DataFrame, least: float) -> DataFrame:
     hubs = hubs.withColumnRenamed("hub_node", "hub")
 
     left = stored(members.select("node", "band").join(partners, "node"), "buckets")
-    known = None
+    links = None
     while True:
         hub = left.groupBy("band").agg(F.max(F.struct("partners", "node"))["node"].alias("hub"))
         asked = left.join(hub, "band").where("node <> hub")
-        pairs = asked.select("node", "hub").distinct()
-        if known is not None:
-            pairs = pairs.join(known, ["node", "hub"], "left_anti")
-        compared = pairs.join(packed, "node").join(hubs, "hub").mapInArrow(compare, "node binary, hub binary, similarity double")
-        compared = stored(compared, "compared")
-        known = compared if known is None else known.unionByName(compared)
-        if compared.where(F.col("similarity") >= least).isEmpty():
-            return known.where(F.col("similarity") >= least).select("node", "hub")
-        unlike = known.where(F.col("similarity") < least).select("node", "hub")
-        left = stored(asked.join(unlike, ["node", "hub"]).select("node", "band", "partners"), "buckets")
+        pairs = asked.select("node", "hub").distinct().join(packed, "node").join(hubs, "hub")
+        compared = stored(pairs.mapInArrow(compare, "node binary, hub binary, similarity double"), "compared")
+        alike = F.col("similarity") >= least
+        found = compared.where(alike).select("node", "hub")
+        links = found if links is None else links.unionByName(found)
+        pairs_made, pairs_linked = compared.agg(F.count(F.lit(1)), F.count_if(alike)).first()
+        if pairs_linked <= LEAST_YIELD * pairs_made:
+            return links
+        left = stored(asked.join(compared.where(~alike), ["node", "hub"]).select("node", "band", "partners"), "buckets")
 
 
 def near_copy_classes(df: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:

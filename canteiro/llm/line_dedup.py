@@ -6,18 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteiro.llm.tables import unused_name
-from canteiro.sources.tables import read_table
+from canteiro.sources.tables import read_table, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLANKS = " \t\n\x0b\x0c\r"
 
 
-def line_key(line: Column) -> Column:
-    """The line without blanks at its ends and with A-Z in lower case.
+def without_ends(line: Column) -> Column:
+    """The line without blanks at its ends."""
+    return F.btrim(line, F.lit(BLANKS))
 
-    ``lower`` is the fast way for lines of ASCII only; it would change other letters too.
-    """
-    bare = F.btrim(line, F.lit(BLANKS))
+
+def folded(bare: Column) -> Column:
+    """``bare`` with A-Z in lower case; ``lower`` is the fast way for ASCII, and would change other letters too."""
     return F.when(F.octet_length(bare) == F.length(bare), F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
 
 
@@ -26,7 +27,7 @@ def drop_shared_lines(
 ) -> DataFrame:
     """Drop lines held by ``least_docs`` or more documents, except in the one with the largest key.
 
-    Lines are compared by ``line_key`` and hashed to 128 bits; keys shorter than
+    Lines are compared without blanks at their ends and without case of A-Z, and hashed to 128 bits; keys shorter than
     ``least_chars`` code points always stay. The document that keeps a shared line
     keeps all its copies of it. Adds ``n_lines`` (before dropping), ``n_dropped``
     and ``kept_text``; columns of these names are replaced.
@@ -36,11 +37,12 @@ def drop_shared_lines(
     """
     kept = [c for c in df.columns if c.lower() not in ("n_lines", "n_dropped", "kept_text")]
     lines = F.split(F.coalesce(F.col(f"`{text}`"), F.lit("")), "\n", -1)
-    keyed = df.select(F.col(f"`{key}`").alias("_doc"), F.transform(lines, line_key).alias("_keys"))
+    split = df.select(F.col(f"`{key}`").alias("_doc"), lines.alias("_lines"))
     hashes = [F.xxhash64("_key").alias("_h1"), F.xxhash64(F.lit("line"), "_key").alias("_h2")]
     long_enough = F.length("_key") >= least_chars
 
-    once_per_doc = keyed.select("_doc", F.explode(F.array_distinct("_keys")).alias("_key")).where(long_enough)
+    keys = F.transform(F.transform("_lines", without_ends), folded)
+    once_per_doc = split.select("_doc", F.explode(F.array_distinct(keys)).alias("_key")).where(long_enough)
     shared = (
         once_per_doc.select("_doc", *hashes)
         .groupBy("_h1", "_h2")
@@ -48,7 +50,11 @@ def drop_shared_lines(
         .where(F.col("_docs") >= least_docs)
         .drop("_docs")
     )
-    placed = keyed.select("_doc", F.posexplode("_keys").alias("_at", "_key")).where(long_enough)
+    # Written first, so that the join below can split a line that very many documents hold.
+    shared = stored(shared, "shared-lines")
+    placed = split.select("_doc", F.posexplode("_lines").alias("_at", "_line"))
+    placed = placed.withColumn("_bare", without_ends(F.col("_line"))).where(F.length("_bare") >= least_chars)
+    placed = placed.withColumn("_key", folded(F.col("_bare")))
     dropped = (
         placed.select("_doc", "_at", *hashes)
         .join(shared, ["_h1", "_h2"])

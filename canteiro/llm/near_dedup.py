@@ -138,7 +138,8 @@ def near_copy_classes(df: DataFrame, key: str = "doc_id", text: str = "text", le
     roots = connected_components(similar_texts(nodes, rows, least), "node", "hub")
     rooted = nodes.select("node", "key").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = rooted.groupBy("root").agg(F.min("key").alias("class_id"))
-    by_node = rooted.join(classes, "root").select("node", "class_id")
+    # Written first, so that the join below can split a node that very many copies share.
+    by_node = stored(rooted.join(classes, "root").select("node", "class_id"), "classes")
     own = F.when(F.col("key").isNotNull(), F.coalesce("class_id", "key"))
     return signed.select("key", "node").join(by_node, "node", "left").select(F.col("key").alias(key), own.alias("class_id"))
 

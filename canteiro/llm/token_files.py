@@ -11,6 +11,7 @@ import json
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,6 +42,7 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         setup = json.loads(self.tokenizer.to_str())
         steps = [n["type"] for n in (setup["normalizer"] or {}).get("normalizers", [])]
         self.lower_case_words = steps == ["NFC", "Replace", "Lowercase"] and setup["model"]["type"] == "BPE"
@@ -50,21 +52,24 @@ class WordEncoder(dict):
     def __missing__(self, piece: bytes) -> bytes:
         text = piece.decode("utf-8", "replace")
         plain = self.PLAIN.fullmatch(text) if self.lower_case_words else None
-        if plain:
-            parts = [p for p in (plain[1].lower().translate(self.letters), plain[2]) if p]
-            ids = [t.id for p in parts for t in self.tokenizer.model.tokenize(p)]
+        if plain and plain[2]:
+            found = self[piece[:-1]] + self[piece[-1:]]
+        elif plain:
+            word = text.lower().translate(self.letters)
+            found = array(self.code, [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            found = array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[piece] = found = np.array(ids, self.dtype).tobytes()
+        self[piece] = found
         return found
 
     def ids(self, text: str | None) -> bytes:
         if not self.lower_case_words:
-            ids = self.tokenizer.encode(text or "", add_special_tokens=False).ids
-            return np.array(ids, self.dtype).tobytes()
-        return b"".join(map(self.__getitem__, encoded(text or "").split()))
+            return self[encoded(text or "")]
+        data = encoded(text or "")
+        # Case never matters to this tokenizer, except in the names of its special tokens.
+        return b"".join(map(self.__getitem__, (data if b"<|" in data else data.lower()).split()))
 
 
 class PerfectHash:

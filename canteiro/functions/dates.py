@@ -11,7 +11,7 @@ from canteiro.functions.util import as_column
 # optionally followed by a space or T and a clock time.
 REGISTRATION_DATE_PATTERN = (
     r"^([0-9]{4})([-/])([0-9]{2})\2([0-9]{2})"
-    r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?)?$"
+    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]{1,9})?)?)?\z"
 )
 
 # Payload dates: the first ten characters, ISO form only.

@@ -14,7 +14,10 @@ def parse_body(col: Column | str) -> Column:
     A JSON ``null`` body gives a variant null, not SQL NULL. With
     ``spark.sql.variant.allowDuplicateKeys`` set, the last repeated key wins.
     """
-    return F.try_parse_json(as_column(col))
+    # The parser stops after the first value; as the only entry of a list, a value with text behind it fails.
+    alone = F.try_parse_json(F.concat(F.lit("["), as_column(col), F.lit("\n]")))
+    second = F.try_variant_get(alone, "$[1]", "variant")
+    return F.when(second.isNull(), F.try_variant_get(alone, "$[0]", "variant"))
 
 
 def variant_type(v: Column) -> Column:

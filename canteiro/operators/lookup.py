@@ -18,7 +18,9 @@ from inside Spark tasks, a bounded number of ids per task.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
+import re
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -40,8 +42,9 @@ RETRY = "retry"
 NEW_ID_ATTEMPTS = 3
 RETRY_ATTEMPTS = 10
 
-# Back-off: Retry-After (digits only) capped at 60 s; otherwise
-# 2^(n-1) seconds plus up to 0.5 s of jitter, capped at 30 s.
+# Back-off: Retry-After (digits only) capped at 60 s; otherwise the step of the
+# attempt plus up to 0.5 s of jitter, and 30 s once the steps are used up.
+BACKOFF_STEPS_S = (1.0, 2.0, 4.0, 8.0, 16.0)
 RETRY_AFTER_CAP_S = 60.0
 BACKOFF_CAP_S = 30.0
 JITTER_S = 0.5
@@ -72,15 +75,17 @@ def attempt_outcome(http_status: Column | str, body: Column | str) -> Column:
     )
 
 
+def _no_number(text: str) -> None:
+    raise ValueError(f"{text} is not JSON")
+
+
 def outcome_for(http_status: int | None, body: str | None) -> str:
     """The same policy for one answer, for services called from Python."""
-    import json
-
     if http_status is None:
         return RETRY
     if http_status == 200:
         try:
-            payload = json.loads(body) if body is not None else None
+            payload = json.loads(body, parse_constant=_no_number) if body is not None else None
         except ValueError:
             return RETRY
         return OK if isinstance(payload, dict) else RETRY
@@ -91,11 +96,12 @@ def outcome_for(http_status: int | None, body: str | None) -> str:
     return ERROR
 
 
-def backoff_wait(attempt: int, retry_after: str | None, jitter: float) -> float:
-    """Seconds to wait after ``attempt`` when another attempt follows."""
-    if retry_after and retry_after.isascii() and retry_after.isdigit():
-        return min(float(retry_after), RETRY_AFTER_CAP_S)
-    return min(2 ** (attempt - 1) + jitter, BACKOFF_CAP_S)
+def pause_before_next(attempt: int, retry_after: str | None, jitter: float) -> float:
+    """Seconds between ``attempt`` and the one after it."""
+    if re.fullmatch("[0-9]+", retry_after or ""):
+        return min(RETRY_AFTER_CAP_S, int(retry_after))
+    steps_left = attempt <= len(BACKOFF_STEPS_S)
+    return BACKOFF_STEPS_S[attempt - 1] + jitter if steps_left else BACKOFF_CAP_S
 
 
 def _now() -> dt.datetime:
@@ -116,8 +122,8 @@ class RecordedService:
     attempt: str = "tentativa"
     clock: Callable[[], dt.datetime] = field(default=_now)
 
-    def classified(self, max_attempts: int | None = None) -> DataFrame:
-        """Answers with their outcome, limited to the first ``max_attempts``."""
+    def classified(self, max_attempts: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """Answers with their outcome, limited to the first ``max_attempts`` and to ``keys``."""
         rows = self.answers.select(
             F.col(self.key).alias("cnpj"),
             F.col(self.attempt).cast("int").alias("tentativa"),
@@ -128,6 +134,8 @@ class RecordedService:
         ).where(F.col("tentativa") >= 1)
         if max_attempts is not None:
             rows = rows.where(F.col("tentativa") <= max_attempts)
+        if keys is not None:
+            rows = rows.join(keys, "cnpj", "left_semi")
         return rows.withColumn("resultado", attempt_outcome("http_status", "corpo"))
 
     def settle(self, keys: DataFrame, max_attempts: int) -> DataFrame:
@@ -139,7 +147,7 @@ class RecordedService:
         if max_attempts < 1:
             raise ValueError("max_attempts must be at least 1")
         keys = keys.select(F.col(self.key).alias("cnpj")).distinct()
-        answers = self.classified(max_attempts).join(keys, "cnpj", "left_semi")
+        answers = self.classified(max_attempts, keys)
         settles = F.col("resultado") != RETRY
         settling_attempt = F.when(settles, F.col("tentativa"))
         last = F.col("tentativa") == max_attempts
@@ -188,7 +196,8 @@ class RecordedService:
         headers = headers.groupBy("cnpj", "tentativa").agg(F.max("retry_after").alias("retry_after"))
         joined = waits.join(headers, ["cnpj", "tentativa"], "left")
         fixed = F.coalesce(F.col("retry_after").rlike("^[0-9]+$"), F.lit(False))
-        backoff = F.pow(F.lit(2.0), F.col("tentativa") - 1)
+        steps = F.array(*(F.lit(s) for s in BACKOFF_STEPS_S))
+        backoff = F.coalesce(F.get(steps, F.col("tentativa") - 1), F.lit(BACKOFF_CAP_S))
         # Each wait draws its own jitter before the per-key sums.
         drawn = joined.select(
             "cnpj",
@@ -256,7 +265,7 @@ class CallingService:
                             body_out = body if outcome == OK else None
                             break
                         if attempt < max_attempts:
-                            sleep(backoff_wait(attempt, retry_after, rng.uniform(0, JITTER_S)))
+                            sleep(pause_before_next(attempt, retry_after, rng.uniform(0, JITTER_S)))
                     out.append((cnpj, status_out, attempts, http, body_out, clock()))
                 yield pd.DataFrame(out, columns=RESULT_SCHEMA.fieldNames()).astype(
                     {"tentativas": "int32", "ultimo_http": "Int32"}

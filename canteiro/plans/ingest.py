@@ -195,11 +195,13 @@ def handled_archives(store: TableStore) -> dict[str, str]:
 
 def ingest_archives(store: TableStore, archives: DataFrame, budget: int = 0,
                     required: Sequence[str] = REQUIRED_TABLES,
-                    prefix: str = arch.DIGIT_PREFIX, stop_after: int | None = None) -> list[dict]:
+                    prefix: str = arch.DIGIT_PREFIX, stop_after: int | None = None,
+                    allow_stale: bool = True) -> list[dict]:
     """Settle every archive not yet handled, in arrival order.
 
     Returns one entry per archive settled in this call: caminho and resultado
-    (loaded, stale or failed). ``stop_after`` ends the run after that many
+    (loaded, stale or failed). Without ``allow_stale`` an unavailable archive fails
+    even where older tables could stand in. ``stop_after`` ends the run after that many
     archives, as a stop would.
     """
     done = handled_archives(store)
@@ -211,23 +213,12 @@ def ingest_archives(store: TableStore, archives: DataFrame, budget: int = 0,
     if stop_after is not None:
         summary = summary[:max(0, stop_after)]
     accepted = [a for a in summary if a["motivo"] is None and a["parse_ok"]]
-    # Each accepted archive publishes its tables, except those that a later
-    # archive of this call replaces before anyone reads them.
-    published = []
-    for i, a in enumerate(accepted):
-        later = {m["tabela"] for b in accepted[i + 1:] for m in b["members"]}
-        published.extend(m for m in a["members"] if m["tabela"] not in later)
-    folders = run.stage_tables(published)
-    published_ids = {id(m) for m in published}
-    # Tables loaded by earlier archives of this call. A table that is not
-    # written because a later archive replaces it counts as readable in between.
-    loaded_here: set[str] = set()
+    folders = run.stage_tables([m for a in accepted for m in a["members"]])
     results = []
     try:
         for a in summary:
             if a["motivo"] in arch.UNAVAILABLE:
-                from_store = [t for t in required if t not in loaded_here]
-                result = STALE if _required_readable(store, from_store) else FAILED
+                result = STALE if allow_stale and _required_readable(store, required) else FAILED
             elif a["motivo"] is not None or not a["parse_ok"]:
                 result = FAILED
             else:
@@ -235,14 +226,11 @@ def ingest_archives(store: TableStore, archives: DataFrame, budget: int = 0,
             writes = []
             if result == LOADED:
                 for m in a["members"]:
-                    if id(m) not in published_ids:
-                        continue
                     note = json.dumps({"caminho": a["caminho"], "membro": m["membro"], "encoding": m["encoding"],
                                        "linhas": m["linhas"], "colunas": m["colunas"]})
                     folder = folders.get(m["arquivo"])
                     frame = None if folder else _empty_member_table(store.spark, m)
                     writes.append(Write(RAW, m["tabela"], frame, REPLACE, note=note, path=folder))
-                loaded_here.update(m["tabela"] for m in a["members"])
             writes.append(Write("", "archive", None, MARK,
                                 note=json.dumps({"caminho": a["caminho"], "resultado": result})))
             store.commit(JOB, writes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -64,7 +65,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
-        return root.rstrip("/")
+        # The context reports a local folder as file:/folder, which only Hadoop accepts.
+        return re.sub("^file:/+", "file:///", root.rstrip("/"))
     master = sc.master or ""
     if not master.startswith("local"):
         raise RuntimeError(

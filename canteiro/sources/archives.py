@@ -8,12 +8,10 @@ member comes back, never member contents.
 from __future__ import annotations
 
 import io
-import re
-import unicodedata
 import zipfile
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,19 +37,22 @@ VIOLATIONS = (
 )
 
 
-def table_name_from_member(member: str, prefix: str = DIGIT_PREFIX) -> str | None:
-    """Table name of a CSV member: file stem, accents dropped, runs outside
-    ``[A-Za-z0-9_]`` to ``_``, ``_`` trimmed, lower case; NULL when empty."""
-    name = member.replace("\\", "/").rsplit("/", 1)[-1]
-    if name.lower().endswith(".csv"):
-        name = name[:-4]
-    ascii_name = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode()
-    table = re.sub(r"[^A-Za-z0-9_]+", "_", ascii_name).strip("_").lower()
-    if not table:
-        return None
-    if table[0].isdigit():
-        table = prefix + table
-    return table
+@F.pandas_udf(T.StringType())
+def without_accents(names: pd.Series) -> pd.Series:
+    """Letters without their accents; characters with no ASCII form are dropped."""
+    return names.str.normalize("NFKD").str.encode("ascii", "ignore").str.decode("ascii")
+
+
+def member_table(member: Column, prefix: str = DIGIT_PREFIX) -> Column:
+    """The raw table that a CSV member loads into; NULL when its name leaves nothing.
+
+    The name is that of the file in lower case, with one ``_`` for each run of other
+    characters than ASCII letters and digits. A leading digit gets ``prefix``.
+    """
+    file = F.regexp_replace(member, r"(?s)^.*[/\\]|(?i:[.]csv)\z", "")
+    words = F.btrim(F.regexp_replace(without_accents(file), "[^A-Za-z0-9_]+", "_"), F.lit("_"))
+    name = F.lower(F.nullif(words, F.lit("")))
+    return F.when(name.rlike("^[0-9]"), F.concat(F.lit(prefix), name)).otherwise(name)
 
 
 def open_archive(caminho: str, data) -> zipfile.ZipFile:
@@ -112,11 +113,12 @@ def list_members(archives: DataFrame, path: str = "caminho", content: str = "con
                     out.append((
                         caminho, True, info.filename, info.is_dir(), is_csv, int(info.file_size),
                         bool(info.flag_bits & 0x1),
-                        table_name_from_member(info.filename, prefix) if is_csv else None,
+                        None,
                     ))
             yield pd.DataFrame(out, columns=LISTING_SCHEMA.fieldNames())
 
-    return archives.select(path, content).mapInPandas(listing, LISTING_SCHEMA)
+    members = archives.select(path, content).mapInPandas(listing, LISTING_SCHEMA)
+    return members.withColumn("tabela", F.when(F.col("csv"), member_table(F.col("membro"), prefix)))
 
 
 def manifest(listing: DataFrame) -> DataFrame:

@@ -45,10 +45,19 @@ def _header_fields_column(headers: pd.Series, delimiters: pd.Series) -> pd.Serie
 
 
 def dialects(members: DataFrame) -> DataFrame:
-    """Delimiter, field count and field names of each landed member's header."""
+    """Delimiter, field count and field names of each landed member's header.
+
+    A member without a header, or with a column name twice, is marked as faulty.
+    """
     with_sep = members.withColumn("delimitador", delimiter_of(F.col("cabecalho_linha")))
     parsed = with_sep.withColumn("__campos", _header_fields_column("cabecalho_linha", "delimitador"))
-    return parsed.select(
+    # Spark compares column names without case.
+    names = F.array_distinct(F.transform("__campos", F.lower))
+    fault = F.when(F.size("__campos") == 0, "csv: no header").when(
+        F.size(names) < F.size("__campos"), "csv: a column name is repeated"
+    )
+    parsed = parsed.withColumn("erro", F.coalesce("erro", fault))
+    return parsed.withColumn("arquivo", F.when(F.col("erro").isNull(), F.col("arquivo"))).select(
         "*",
         F.size("__campos").cast("int").alias("colunas"),
         F.array_join("__campos", ",").alias("cabecalho"),
@@ -96,6 +105,9 @@ def read_all_text(spark: SparkSession, paths: Sequence[str], delimiter: str,
         .option("ignoreTrailingWhiteSpace", False)
         .csv(list(paths))
         .withColumn("__file", F.col("_metadata.file_path"))
+        # Blank lines are no records; the reader itself skips only those without a CR.
+        .where(~(F.col(CORRUPT).isNotNull() & F.coalesce(F.col(columns[0]), F.lit("")).isin("", "\r")
+                 & F.col(CORRUPT).rlike(r"\A\s*\z")))
         .withColumn(columns[-1], _without_record_end(F.col(columns[-1])) if crlf else F.col(columns[-1]))
         # The reader refuses plans that read only the corrupt-record column,
         # so the flag also reads the first field.

@@ -10,7 +10,9 @@ dropped, nothing else changed) where Spark's CSV reader can reach it.
 from __future__ import annotations
 
 import codecs
+import copy
 import hashlib
+import lzma
 import zipfile
 import zlib
 
@@ -23,6 +25,9 @@ from canteiro.sources.archives import open_archive
 
 CHUNK_BYTES = 8 * 1024 * 1024
 
+# What a damaged or unsupported member raises; it concerns that member alone.
+UNREADABLE = (zipfile.BadZipFile, OSError, EOFError, zlib.error, lzma.LZMAError, NotImplementedError, RuntimeError)
+
 UTF16_MARKS = (b"\xff\xfe", b"\xfe\xff")
 UTF8_MARK = b"\xef\xbb\xbf"
 
@@ -142,8 +147,11 @@ def land_members(members: DataFrame, landing: str, tasks: int | None = None) ->
             ):
                 archive = open_archive(caminho, data)
                 info = archive.getinfo(membro)
+                # Read without the library's own checksum test, which would hide how much was unpacked.
+                unchecked = copy.copy(info)
+                del unchecked.CRC
 
-                def opener(archive=archive, info=info):
+                def opener(archive=archive, info=unchecked):
                     return archive.open(info, "r")
 
                 name = hashlib.sha1(f"{caminho}\0{membro}".encode()).hexdigest()
@@ -152,17 +160,19 @@ def land_members(members: DataFrame, landing: str, tasks: int | None = None) ->
                 try:
                     scan = _scan(opener)
                     confere = scan["size"] == int(declarado) and scan["crc"] == info.CRC
-                except (zipfile.BadZipFile, OSError, EOFError, zlib.error) as exc:
+                    error = None if confere else "extract: size or checksum differs from the directory"
+                except UNREADABLE as exc:
                     scan, confere, error = None, False, f"extract: {exc}"
                 encoding = chars = crlf = header = header_crlf = None
                 com_bom = None
                 if scan is not None:
                     encoding = encoding_of(scan["head"], scan["valid_utf8"], scan["has_c1"])
                     com_bom = scan["head"][:2] in UTF16_MARKS or scan["head"][:3] == UTF8_MARK
+                if error is None:
                     try:
                         with filesystem.open_output_stream(target) as sink:
                             chars, crlf, header, header_crlf = _decode_to(opener, encoding, sink)
-                    except (UnicodeDecodeError, zipfile.BadZipFile, OSError) as exc:
+                    except (UnicodeDecodeError, *UNREADABLE) as exc:
                         error = f"decode: {exc}"
                 out.append((
                     caminho, membro, tabela, int(declarado),

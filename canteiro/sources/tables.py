@@ -15,8 +15,14 @@ PARTNERS = "socios"
 ANSWERS = "consultas"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON bodies repeat a key; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<folder>/<name>.parquet``."""
+    accept_repeated_keys(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from canteiro.operators.lookup import NEW_ID_ATTEMPTS, RETRY_ATTEMPTS
 from canteiro.operators.relational import keys_with_status, with_company_key, without_stored_row
 from canteiro.plans.enrich import (
-    BROADCAST_BATCH_LIMIT,
     DEFAULT_BATCH_SIZE,
     INSERT,
     REPLACE_ROWS,
@@ -67,7 +66,6 @@ def _stream_job(
     if run is None:
         return
     spark = store.spark
-    bounded = batch_size <= BROADCAST_BATCH_LIMIT
     folder = _queue_folder(store, job, run)
     pending = spark.readStream.schema(QUEUE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
 
@@ -75,7 +73,7 @@ def _stream_job(
         label = f"stream-{batch_id}"
         if label in committed_batches(store, job, run):
             return  # replayed after a stop: its results are already committed
-        commit_batch(store, job, run, label, batch.select("cnpj"), service, max_attempts, mode, bounded,
+        commit_batch(store, job, run, label, batch.select("cnpj"), service, max_attempts, mode,
                      interrupt)
         if interrupt:
             interrupt("after_commit", label)

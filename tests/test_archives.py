@@ -5,6 +5,7 @@ import io
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from canteiro.plans.ingest import RAW, current_tables, ingest_archives
 from canteiro.plans.store import TableStore
@@ -69,8 +70,9 @@ def archive_rows(spark, archives):
         ("___.csv", None), ("çã.csv", "ca"),
     ],
 )
-def test_table_name_from_member(member, table):
-    assert arch.table_name_from_member(member) == table
+def test_member_table(spark, member, table):
+    named = spark.createDataFrame([(member,)], "m string").select(arch.member_table(F.col("m")))
+    assert named.first()[0] == table
 
 
 def test_encoding_rules():
@@ -197,3 +199,57 @@ def test_landed_files_load_like_archive_rows(spark, scratch):
     ingest_archives(from_rows, archive_rows(spark, [("1.zip", good)]))
     for table, columns in (("obras", WORK_HEADER), ("areas", AREA_HEADER)):
         assert raw_rows(from_files, table, columns + ["posicao"]) == raw_rows(from_rows, table, columns + ["posicao"])
+
+
+def patched(archive: bytes, compression: int | None = None, size: int | None = None) -> bytes:
+    """The archive with another compression method or unpacked size in its directory entries."""
+    data = bytearray(archive)
+    for mark, method, length in ((b"PK\x03\x04", 8, 22), (b"PK\x01\x02", 10, 24)):
+        at = data.find(mark)
+        while at >= 0:
+            if compression is not None:
+                data[at + method : at + method + 2] = compression.to_bytes(2, "little")
+            if size is not None:
+                data[at + length : at + length + 4] = size.to_bytes(4, "little")
+            at = data.find(mark, at + 4)
+    return bytes(data)
+
+
+def test_a_bad_member_fails_its_own_archive_only(spark, scratch):
+    # Archives damaged on purpose for the test; only the first and last are sound.
+    good = b"obra_id;uf\n1;SP\n"
+    archives = archive_rows(spark, [
+        ("0-good.zip", zip_bytes([("obras.csv", good), ("areas.csv", b"obra_id;metragem\n1;5\n")])),
+        ("1-no-bytes.zip", zip_bytes([("obras.csv", b"")])),
+        ("2-column-twice.zip", zip_bytes([("obras.csv", b"a;A\n1;2\n")])),
+        ("3-unknown-compression.zip", patched(zip_bytes([("obras.csv", good)]), compression=9)),
+        ("4-wrong-size.zip", patched(zip_bytes([("obras.csv", good)]), size=len(good) + 3)),
+        ("5-blank-last-line.zip", zip_bytes([("obras.csv", b"obra_id;uf\r\n7;RJ\r\n\r\n")])),
+    ])
+    store = TableStore(spark, scratch)
+    results = [r["resultado"] for r in ingest_archives(store, archives)]
+    assert results == ["loaded", "failed", "failed", "failed", "failed", "loaded"]
+    assert [(r.obra_id, r.uf, r.posicao) for r in store.read(RAW, "obras").collect()] == [("7", "RJ", 1)]
+    assert store.read(RAW, "areas").count() == 1
+
+
+def test_each_archive_is_published_whole(spark, scratch):
+    store = TableStore(spark, scratch)
+    first = zip_bytes([("obras.csv", b"obra_id;uf\n1;SP\n"), ("areas.csv", b"obra_id;metragem\n1;5\n")])
+    archives = archive_rows(spark, [("1.zip", first), ("2.zip", zip_bytes([("obras.csv", b"obra_id;uf\n2;RJ\n")]))])
+    commit, seen = store.commit, []
+
+    def watched(job, writes):
+        commit(job, writes)
+        seen.append(sorted(table for _, table in store.current_paths(RAW)))
+
+    store.commit = watched
+    ingest_archives(store, archives)
+    assert seen == [["areas", "obras"]] * 2
+
+
+def test_stale_tables_stand_in_only_where_allowed(spark, scratch):
+    store = TableStore(spark, scratch)
+    sound = zip_bytes([("obras.csv", b"obra_id;uf\n1;SP\n"), ("areas.csv", b"obra_id;metragem\n1;5\n")])
+    archives = archive_rows(spark, [("1.zip", sound), ("2.zip", b"")])
+    assert [r["resultado"] for r in ingest_archives(store, archives, allow_stale=False)] == ["loaded", "failed"]

@@ -127,3 +127,10 @@ def test_repeated_key_last_wins_and_key_count(spark):
     rows = df.select(text_field(v, "a").alias("a"), object_key_count(v).alias("k")).collect()
     assert (rows[0].a, rows[0].k) == ("2", 2)
     assert rows[1].k is None
+
+
+def test_registration_date_needs_a_real_clock_and_no_line_break(spark):
+    texts = ["2021-03-04 23:59:59", "2021-03-04T07:00", "2021-03-04 99:99", "2021-03-04 24:00", "2021-03-04\n"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [str(r[0]) for r in rows.orderBy("i").select(registration_date("t")).collect()]
+    assert got == ["2021-03-04"] * 2 + ["None"] * 3

@@ -7,9 +7,11 @@ import pytest
 from canteiro.operators.lookup import (
     CallingService,
     RecordedService,
-    backoff_wait,
+    attempt_outcome,
     outcome_for,
+    pause_before_next,
 )
+from canteiro.sources.tables import accept_repeated_keys
 
 ANSWERS = "cnpj string, tentativa int, http_status int, retry_after string, corpo string, recebido_em timestamp"
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
@@ -76,14 +78,14 @@ def test_settle_rejects_zero_attempts(spark):
         service.settle(spark.createDataFrame([], "cnpj string"), 0)
 
 
-def test_backoff_wait():
-    assert backoff_wait(1, None, 0.25) == 1.25
-    assert backoff_wait(3, None, 0.0) == 4.0
-    assert backoff_wait(6, None, 0.4) == 30.0
-    assert backoff_wait(1, "7", 0.3) == 7.0
-    assert backoff_wait(1, "120", 0.3) == 60.0
-    assert backoff_wait(2, " 7", 0.0) == 2.0
-    assert backoff_wait(2, "Wed, 21 Oct 2015 07:28:00 GMT", 0.0) == 2.0
+def test_pause_before_next():
+    assert pause_before_next(1, None, 0.25) == 1.25
+    assert pause_before_next(3, None, 0.0) == 4.0
+    assert pause_before_next(6, None, 0.4) == 30.0
+    assert pause_before_next(1, "7", 0.3) == 7.0
+    assert pause_before_next(1, "120", 0.3) == 60.0
+    assert pause_before_next(2, " 7", 0.0) == 2.0
+    assert pause_before_next(2, "Wed, 21 Oct 2015 07:28:00 GMT", 0.0) == 2.0
 
 
 def test_waits_between_attempts(spark):
@@ -121,3 +123,12 @@ def test_calling_service_calls_each_key_until_settled(spark):
     assert (got["3"].status_consulta, got["3"].tentativas, got["3"].ultimo_http) == ("erro", 3, None)
     assert (got["4"].status_consulta, got["4"].tentativas, got["4"].ultimo_http) == ("erro", 2, 418)
     assert all(r.data_consulta == T0 for r in got.values())
+
+
+def test_recorded_and_called_services_judge_bodies_alike(spark):
+    # Made-up bodies: whole objects, then texts that are no single JSON object.
+    bodies = ['{"a": 1}', '{"a": 1, "a": 2}', " {} ", '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": NaN}', "[1]", "null", "1, 2", "", '{"a"']
+    accept_repeated_keys(spark)
+    rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "i int, s int, b string")
+    recorded = [r[0] for r in rows.orderBy("i").select(attempt_outcome("s", "b")).collect()]
+    assert recorded == [outcome_for(200, b) for b in bodies] == ["ok"] * 3 + ["retry"] * 8

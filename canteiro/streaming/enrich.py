@@ -34,6 +34,7 @@ from canteiro.plans.enrich import (
     ensure_targets,
     finish_run,
     start_run,
+    still_open,
 )
 from canteiro.plans.store import TableStore
 
@@ -61,8 +62,9 @@ def _stream_job(
     mode: str,
     batch_size: int,
     interrupt: Callable[[str, int], None] | None = None,
+    batches: int | None = None,
 ) -> None:
-    run = start_run(store, job, queue, batch_size)
+    run = start_run(store, job, queue, batch_size, batches)
     if run is None:
         return
     spark = store.spark
@@ -73,7 +75,7 @@ def _stream_job(
         label = f"stream-{batch_id}"
         if label in committed_batches(store, job, run):
             return  # replayed after a stop: its results are already committed
-        commit_batch(store, job, run, label, batch.select("cnpj"), service, max_attempts, mode,
+        commit_batch(store, job, run, label, still_open(store, batch.select("cnpj"), mode), service, max_attempts, mode,
                      interrupt)
         if interrupt:
             interrupt("after_commit", label)
@@ -95,6 +97,7 @@ def enrich_new_stream(
     max_attempts: int = NEW_ID_ATTEMPTS,
     batch_size: int = DEFAULT_BATCH_SIZE,
     interrupt: Callable[[str, int], None] | None = None,
+    batches: int | None = None,
 ) -> None:
     """Look up the base works' company ids without a stored row, as a stream."""
     ensure_targets(store)
@@ -103,7 +106,7 @@ def enrich_new_stream(
         keyed = with_company_key(base.select("ni_responsavel"), "ni_responsavel")
         return without_stored_row(keyed.select("cnpj").distinct(), companies(store))
 
-    _stream_job(store, "enrich_new", queue, service, max_attempts, INSERT, batch_size, interrupt)
+    _stream_job(store, "enrich_new", queue, service, max_attempts, INSERT, batch_size, interrupt, batches)
 
 
 def retry_errors_stream(
@@ -112,6 +115,7 @@ def retry_errors_stream(
     max_attempts: int = RETRY_ATTEMPTS,
     batch_size: int = DEFAULT_BATCH_SIZE,
     interrupt: Callable[[str, int], None] | None = None,
+    batches: int | None = None,
 ) -> None:
     """Look up again the ids stored as ``erro``, as a stream, replacing their rows."""
     ensure_targets(store)
@@ -119,18 +123,18 @@ def retry_errors_stream(
     def queue() -> DataFrame:
         return keys_with_status(companies(store), "erro")
 
-    _stream_job(store, "retry_errors", queue, service, max_attempts, REPLACE_ROWS, batch_size, interrupt)
+    _stream_job(store, "retry_errors", queue, service, max_attempts, REPLACE_ROWS, batch_size, interrupt, batches)
 
 
 def enrich_new_companies_stream(spark, folder: str) -> DataFrame:
     """Company table after streaming the lookups of every pending id of the base
     works, starting from the stored tables, with the recorded answers as the service."""
     from canteiro.operators.lookup import RecordedService
-    from canteiro.plans.enrich import seeded_store
+    from canteiro.plans.enrich import RESUMABLE_BATCHES, seeded_store
     from canteiro.plans.keys import base_rows
     from canteiro.sources.tables import ANSWERS, WORKS, read_table
 
     store = seeded_store(spark, folder, "enrich-stream")
     service = RecordedService(read_table(spark, folder, ANSWERS))
-    enrich_new_stream(store, base_rows(read_table(spark, folder, WORKS)), service, batch_size=1000)
+    enrich_new_stream(store, base_rows(read_table(spark, folder, WORKS)), service, batches=RESUMABLE_BATCHES)
     return companies(store)

@@ -10,6 +10,8 @@ import numpy as np
 WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
+# Hashing takes about 40 bytes of memory for each character hashed together.
+CHARS_AT_ONCE = 1_000_000
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -36,8 +38,21 @@ def mixed_bits(x: np.ndarray) -> np.ndarray:
 def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the words of all texts in order, and where each text's words start (one entry more than texts).
 
-    The hash is a polynomial in the word's bytes, computed for all words together.
+    The hash is a polynomial in the word's bytes, computed for many texts together.
     """
+    found, firsts, group, size = [], [np.zeros(1, np.int64)], [], 0
+    for i, text in enumerate(texts, 1):
+        group.append(text)
+        size += len(text or "")
+        if size >= CHARS_AT_ONCE or i == len(texts):
+            hashes, first = _hashed_together(group)
+            found.append(hashes)
+            firsts.append(firsts[-1][-1] + first[1:])
+            group, size = [], 0
+    return np.concatenate([np.empty(0, np.uint64), *found]), np.concatenate(firsts)
+
+
+def _hashed_together(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     parts = [encoded(t) if t else b"" for t in texts]
     joined = np.frombuffer(b" ".join(parts).translate(WORD_BYTES) + b" ", dtype=np.uint8)
     inside = joined != 32

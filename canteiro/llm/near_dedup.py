@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,8 +18,10 @@ from canteiro.sources.tables import read_table, stored
 SIMILARITY = 0.8
 # Two texts of similarity 0.8 share one of 20 bands of 5 places with a chance of 99.96 %.
 BANDS, PLACES = 20, 5
-# A pass that links fewer of its pairs than this is the last.
+# New hubs are chosen while at least this share of the comparisons link; the rest is searched by rare shingles.
 LEAST_YIELD = 0.01
+# Size of the table that tells common shingles from rare ones, one byte each.
+SLOTS = 1 << 20
 CHARS_AT_ONCE = 4_000_000
 
 
@@ -84,14 +87,72 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(pair, names=["node", "hub", "similarity"])
 
 
+def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many bags of the task have a shingle in each slot."""
+    total = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for packed in batch.column("shingles"):
+            np.add.at(total, np.frombuffer(packed.as_py(), np.uint64) % SLOTS, 1)
+    slots = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "bags"])
+
+
+def rarest(batches: Iterator[pa.RecordBatch], commonness: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
+    """The rarest members of each bag, as many as cannot all be missing from a similar bag."""
+    for batch in batches:
+        for node, shingles, counts in zip(*(batch.column(c) for c in ("node", "shingles", "counts")), strict=True):
+            shingles, counts = np.frombuffer(shingles.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.uint32)
+            size = int(counts.sum())
+            # The second, third ... copy of a shingle is a member of its own.
+            copy = np.arange(size) - np.repeat(np.cumsum(counts, dtype=np.int64) - counts, counts)
+            owner = np.repeat(shingles, counts)
+            members = mixed_bits(owner + mixed_bits(copy.astype(np.uint64)))
+            kept = size - math.ceil(least * size - 1e-9) + 1
+            first = np.lexsort((members, commonness[owner % SLOTS]))[:kept]
+            columns = [
+                pa.array([node.as_py()] * len(first), pa.binary()),
+                pa.array(members[first].view(np.int64)),
+                pa.array(np.arange(len(first))),
+                pa.array(np.full(len(first), size)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "member", "place", "size"])
+
+
+def rare_shingle_pairs(bags_left: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """All pairs of bags from different classes that may reach similarity ``least``: ``node``, ``hub``.
+
+    With the members of all bags in one order, rare ones first, two similar bags share a
+    member near the front of both. Passages that very many texts have in common come last
+    and bring no pairs. ``roots`` names the class that a bag already belongs to.
+    """
+    slots = bags_left.mapInArrow(tally, "slot bigint, bags bigint").groupBy("slot").agg(F.sum("bags").alias("bags")).toArrow()
+    commonness = np.zeros(SLOTS, np.uint8)
+    commonness[slots["slot"].to_numpy()] = np.log2(slots["bags"].to_numpy()) + 1
+    shared = bags_left.sparkSession.sparkContext.broadcast(commonness)
+    rare = bags_left.mapInArrow(
+        lambda batches: rarest(batches, shared.value, least), "node binary, member bigint, place bigint, size bigint"
+    )
+    rare = stored(rare.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rare")
+    # Texts of the largest class around a member meet only those of other classes.
+    held = rare.groupBy("member", "root").agg(F.count(F.lit(1)).alias("texts"))
+    held = held.groupBy("member").agg(F.max(F.struct("texts", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("classes"))
+    mixed = stored(rare.join(held.where("classes > 1").drop("classes"), "member"), "rare")
+    # The members up to the shared one are in one bag only, which bounds the overlap.
+    may_be_alike = f"""a.member = b.member AND a.root <> b.root AND (b.root = b.main OR a.node < b.node)
+        AND least(a.size - a.place, b.size - b.place) * (1 + {least}) >= {least} * (a.size + b.size) - 1e-6"""
+    pairs = mixed.where("root <> main").alias("a").join(mixed.alias("b"), F.expr(may_be_alike))
+    return pairs.select("a.node", F.col("b.node").alias("hub")).distinct()
+
+
 def similar_texts(nodes: DataFrame, rows: DataFrame, least: float) -> DataFrame:
     """Links between different texts of similarity ``least`` or more: ``node``, ``hub``.
 
     Texts with a band in common form a bucket. Its hub is the text with the most
     partners over all buckets, such as the original of many edited copies; the others
     are compared with it alone, so work grows with the members and not with their pairs.
-    Texts unlike their hub choose a new one among themselves, and so on until hardly any
-    comparison of a pass finds a link.
+    Texts unlike their hub choose a new one among themselves, as long as this links many.
+    Buckets that still hold several classes are then searched for every link between
+    these, by the rare shingles that similar texts must share.
     """
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -102,21 +163,31 @@ def similar_texts(nodes: DataFrame, rows: DataFrame, least: float) -> DataFrame:
     packed = stored(packed, "bags")
     hubs = packed.select(*(F.col(c).alias(f"hub_{c}") for c in ("node", "shingles", "counts")))
     hubs = hubs.withColumnRenamed("hub_node", "hub")
+    alike = F.col("similarity") >= least
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(packed, "node").join(hubs, "hub")
+        return stored(both.mapInArrow(compare, "node binary, hub binary, similarity double"), "compared")
 
     left = stored(members.select("node", "band").join(partners, "node"), "buckets")
     links = None
     while True:
         hub = left.groupBy("band").agg(F.max(F.struct("partners", "node"))["node"].alias("hub"))
         asked = left.join(hub, "band").where("node <> hub")
-        pairs = asked.select("node", "hub").distinct().join(packed, "node").join(hubs, "hub")
-        compared = stored(pairs.mapInArrow(compare, "node binary, hub binary, similarity double"), "compared")
-        alike = F.col("similarity") >= least
-        found = compared.where(alike).select("node", "hub")
+        judged = compared(asked.select("node", "hub").distinct())
+        found = judged.where(alike).select("node", "hub")
         links = found if links is None else links.unionByName(found)
-        pairs_made, pairs_linked = compared.agg(F.count(F.lit(1)), F.count_if(alike)).first()
+        pairs_made, pairs_linked = judged.agg(F.count(F.lit(1)), F.count_if(alike)).first()
         if pairs_linked <= LEAST_YIELD * pairs_made:
-            return links
-        left = stored(asked.join(compared.where(~alike), ["node", "hub"]).select("node", "band", "partners"), "buckets")
+            break
+        left = stored(asked.join(judged.where(~alike), ["node", "hub"]).select("node", "band", "partners"), "buckets")
+
+    roots = connected_components(links, "node", "hub")
+    classed = members.select("node", "band").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = classed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    unsettled = members.join(several, "band", "left_semi").select("node").distinct()
+    rest = compared(rare_shingle_pairs(packed.join(unsettled, "node", "left_semi"), roots, least))
+    return links.unionByName(rest.where(alike).select("node", "hub"))
 
 
 def near_copy_classes(df: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:

@@ -1,6 +1,7 @@
 """Operators over whole corpora, each against a plain version, a round trip or its stated law."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -8,24 +9,50 @@ import pytest
 
 from canteiro.llm.lm_score import score_documents
 from canteiro.llm.mixing import apportion, capped_targets, mix_sources, mixed_documents
-from canteiro.llm.near_dedup import near_copy_classes, one_of_each_class
+from canteiro.llm.near_dedup import near_copy_classes, one_of_each_class, pack_bags, rare_shingle_pairs, sequence_hashes
 from canteiro.llm.sharding import interleaved_shards
 from canteiro.llm.token_files import read_tokens, tokens_of, write_token_shards
 from canteiro.llm.topk_search import nearest, whole_numbers
 from canteiro.llm.words import words
 
 
+def shingle_bag(text):
+    own = words(text)
+    return Counter(tuple(own[i : i + 5]) for i in range(max(1, len(own) - 4))) if own else None
+
+
+def alike_pairs(bags):
+    """All pairs of keys whose bags have a weighted Jaccard similarity of 0.8 or more."""
+    filled = {doc: bag for doc, bag in bags.items() if bag}
+    return {(a, b) for a in filled for b in filled if a < b and 5 * (filled[a] & filled[b]).total() >= 4 * (filled[a] | filled[b]).total()}
+
+
+def plain_classes(texts):
+    """The smallest key that each key reaches over pairs of similar texts."""
+    root = {doc: doc for doc in texts}
+    for a, b in alike_pairs({doc: shingle_bag(text) for doc, text in texts.items()}):
+        old, new = max(root[a], root[b]), min(root[a], root[b])
+        root = {doc: new if r == old else r for doc, r in root.items()}
+    return root
+
+
+@pytest.fixture(scope="module")
+def edited_texts():
+    """Chains of texts, each an edit of the one before, that all hold one long common passage."""
+    rng = random.Random(11)
+    common = [f"c{i}" for i in range(60)]
+    texts = []
+    for _ in range(8):
+        own = [f"w{rng.randrange(3000)}" for _ in range(50)]
+        for _ in range(14):
+            own[rng.randrange(50)] = f"w{rng.randrange(3000)}"
+            texts.append(" ".join(common + own))
+    rng.shuffle(texts)
+    return dict(enumerate(texts))
+
+
 def test_near_copies_share_the_class_of_exact_similarity(odd, odd_rows, empty):
-    bags = {}
-    for doc, text, *_ in odd_rows:
-        own = words(text)
-        bags[doc] = Counter(tuple(own[i : i + 5]) for i in range(max(1, len(own) - 4))) if own else None
-    root = {doc: doc for doc in bags}
-    for a in bags:
-        for b in range(a):
-            if bags[a] and bags[b] and (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total():
-                old, new = max(root[a], root[b]), min(root[a], root[b])
-                root = {doc: new if r == old else r for doc, r in root.items()}
+    root = plain_classes({doc: text for doc, text, *_ in odd_rows})
     assert {r.doc_id: r.class_id for r in near_copy_classes(odd).collect()} == root
     assert len(set(root.values())) < len(root)
     kept = one_of_each_class(odd.unionByName(odd))
@@ -33,6 +60,25 @@ def test_near_copies_share_the_class_of_exact_similarity(odd, odd_rows, empty):
     assert near_copy_classes(empty).count() == 0
 
 
+def test_texts_unlike_their_hub_keep_their_other_links(spark, edited_texts):
+    root = plain_classes(edited_texts)
+    assert 8 <= len(set(root.values())) < len(root) / 2
+    rows = spark.createDataFrame(list(edited_texts.items()), "doc_id bigint, text string")
+    assert {r.doc_id: r.class_id for r in near_copy_classes(rows).collect()} == root
+
+
+def test_rare_shingles_find_every_similar_pair(spark, edited_texts):
+    texts = edited_texts | {1000: "a b c d e " * 30, 1001: "a b c d e " * 33, 1002: "x y", 1003: "x y z"}
+    rows = spark.createDataFrame(list(texts.items()), "key bigint, text string")
+    packed = rows.select("text").mapInArrow(pack_bags, "node binary, shingles binary, counts binary")
+    alone = spark.createDataFrame([], "node binary, root binary")
+    node = {bytes(n): doc for doc, n in zip(texts, sequence_hashes(list(texts.values())), strict=True)}
+    pairs = [tuple(sorted((node[bytes(r.node)], node[bytes(r.hub)]))) for r in rare_shingle_pairs(packed, alone, 0.8).collect()]
+    expected = alike_pairs({doc: shingle_bag(text) for doc, text in texts.items()})
+    assert expected <= set(pairs) and (1000, 1001) in expected
+    assert len(pairs) == len(set(pairs)) < len(texts) ** 2 / 8
+
+
 def test_backoff_scores_match_plain_counts(odd, odd_rows, empty):
     texts = {doc: words(text) for doc, text, *_ in odd_rows}
     one = Counter(w for t in texts.values() for w in t)

@@ -13,7 +13,7 @@ parse errors never fall back.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,13 +196,15 @@ def handled_archives(store: TableStore) -> dict[str, str]:
 def ingest_archives(store: TableStore, archives: DataFrame, budget: int = 0,
                     required: Sequence[str] = REQUIRED_TABLES,
                     prefix: str = arch.DIGIT_PREFIX, stop_after: int | None = None,
-                    allow_stale: bool = True) -> list[dict]:
+                    allow_stale: bool = True,
+                    after_each: Callable[[dict], None] | None = None) -> list[dict]:
     """Settle every archive not yet handled, in arrival order.
 
     Returns one entry per archive settled in this call: caminho and resultado
     (loaded, stale or failed). Without ``allow_stale`` an unavailable archive fails
     even where older tables could stand in. ``stop_after`` ends the run after that many
-    archives, as a stop would.
+    archives, as a stop would. ``after_each`` is called with each entry once its archive is
+    settled, while the raw tables are those that this archive left.
     """
     done = handled_archives(store)
     pending = archives.join(
@@ -235,6 +237,8 @@ def ingest_archives(store: TableStore, archives: DataFrame, budget: int = 0,
                                 note=json.dumps({"caminho": a["caminho"], "resultado": result})))
             store.commit(JOB, writes)
             results.append({"caminho": a["caminho"], "resultado": result})
+            if after_each:
+                after_each(results[-1])
     finally:
         store.discard(run.landing)
     return results
@@ -255,7 +259,7 @@ def current_tables(store: TableStore) -> DataFrame:
     rows = []
     current = store.current_paths(RAW)
     for r in store.log().where((F.col("namespace") == RAW) & (F.col("mode") == REPLACE)).collect():
-        if current.get((RAW, r.table_name)) == [r.path]:
+        if r.path in current[RAW, r.table_name].values():
             note = json.loads(r.note)
             rows.append((r.table_name, note["caminho"], note["encoding"], note["linhas"], note["colunas"]))
     return store.spark.createDataFrame(

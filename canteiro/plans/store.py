@@ -3,6 +3,8 @@
 Each commit first writes every table it changes to a fresh folder, then adds
 one small Parquet file to ``_log``. Readers take the log as the truth: a table
 is its last ``replace`` folder plus the ``append`` folders committed after it.
+A ``part`` folder is an append with a name: it takes the place of the folder that
+had this name, so that a job can rewrite one part of a table and leave the rest.
 Data written by a commit that never reached the log is invisible, so a failed
 job leaves the previously published tables current. The log holds one row per
 table per commit, so it stays small next to the data.
@@ -37,12 +39,13 @@ LOG_SCHEMA = T.StructType(
 
 REPLACE = "replace"
 APPEND = "append"
+PART = "part"
 MARK = "mark"
 
 
 @dataclass(frozen=True)
 class Write:
-    """One table change of a commit."""
+    """One table change of a commit; for ``PART`` the note is the name of the part."""
 
     namespace: str
     table: str
@@ -99,25 +102,27 @@ class TableStore:
         return 1 if not rows else max(r.seq for r in rows) + 1
 
     # -- reading -----------------------------------------------------------
-    def current_paths(self, namespace: str | None = None) -> dict[tuple[str, str], list[str]]:
-        """Folders that make up each current table."""
-        tables: dict[tuple[str, str], list[str]] = {}
+    def current_paths(self, namespace: str | None = None) -> dict[tuple[str, str], dict[str, str]]:
+        """Folders that make up each current table, by part name or else by path."""
+        tables: dict[tuple[str, str], dict[str, str]] = {}
         for row in self._log_rows():
             if namespace is not None and row.namespace != namespace:
                 continue
             ident = (row.namespace, row.table_name)
             if row.mode == REPLACE:
-                tables[ident] = [row.path]
-            elif row.mode == APPEND:
-                tables.setdefault(ident, []).append(row.path)
+                tables[ident] = {row.path: row.path}
+            elif row.mode in (APPEND, PART):
+                tables.setdefault(ident, {})[row.note if row.mode == PART else row.path] = row.path
         return tables
 
     def has_table(self, namespace: str, table: str) -> bool:
         return (namespace, table) in self.current_paths(namespace)
 
-    def read(self, namespace: str, table: str, schema: T.StructType | None = None) -> DataFrame:
-        paths = self.current_paths(namespace).get((namespace, table))
-        if paths is None:
+    def read(self, namespace: str, table: str, schema: T.StructType | None = None, part: str | None = None) -> DataFrame:
+        """The current table, or one named part of it; without a folder it is empty if a schema is given."""
+        folders = self.current_paths(namespace).get((namespace, table), {})
+        paths = [path for name, path in folders.items() if part in (None, name)]
+        if not paths:
             if schema is None:
                 raise KeyError(f"no published table {namespace}.{table}")
             return self.spark.createDataFrame([], schema)
@@ -146,6 +151,12 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def partitions(self, path: str) -> dict[str, str]:
+        """The partition folders of a staged folder, by their value."""
+        fs, hpath = self._fs(path)
+        names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+        return {name.split("=", 1)[1]: f"{path}/{name}" for name in names if "=" in name}
+
     def discard(self, path: str) -> None:
         """Remove a staged folder this store wrote and never published."""
         fs, hpath = self._fs(path)

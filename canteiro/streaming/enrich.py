@@ -35,6 +35,7 @@ from canteiro.plans.enrich import (
     finish_run,
     start_run,
     still_open,
+    store_in_parts,
 )
 from canteiro.plans.store import TableStore
 
@@ -49,7 +50,7 @@ def _queue_folder(store: TableStore, job: str, run: str) -> str:
         batches = work.select("lote").distinct().count()
         # Hash partitioning sends each batch number to one task, so each
         # batch folder gets exactly one file.
-        work.repartition(max(1, batches), "lote").write.mode("overwrite").partitionBy("lote").parquet(path)
+        work.select("cnpj", "lote").repartition(max(1, batches), "lote").write.mode("overwrite").partitionBy("lote").parquet(path)
     return path
 
 
@@ -67,6 +68,8 @@ def _stream_job(
     run = start_run(store, job, queue, batch_size, batches)
     if run is None:
         return
+    if mode == REPLACE_ROWS:
+        store_in_parts(store, job, run)
     spark = store.spark
     folder = _queue_folder(store, job, run)
     pending = spark.readStream.schema(QUEUE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
@@ -75,8 +78,9 @@ def _stream_job(
         label = f"stream-{batch_id}"
         if label in committed_batches(store, job, run):
             return  # replayed after a stop: its results are already committed
-        commit_batch(store, job, run, label, still_open(store, batch.select("cnpj"), mode), service, max_attempts, mode,
-                     interrupt)
+        lote = batch.first()["lote"]  # One file, and so one batch of the work list.
+        batch_keys = still_open(store, batch.select("cnpj"), mode, lote)
+        commit_batch(store, job, run, label, lote, batch_keys, service, max_attempts, mode, interrupt)
         if interrupt:
             interrupt("after_commit", label)
 

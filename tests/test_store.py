@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from canteiro.plans.store import APPEND, MARK, REPLACE, TableStore, Write
+from canteiro.plans.store import APPEND, MARK, PART, REPLACE, TableStore, Write
 from conftest import values
 
 
@@ -32,3 +32,19 @@ def test_replace_append_and_marks(spark, scratch):
     assert [r.note for r in again.marks("j").collect()] == ["one"]
     with pytest.raises(KeyError):
         again.read("ns", "missing")
+
+
+def test_a_named_part_replaces_only_itself(spark, scratch):
+    store = TableStore(spark, scratch)
+
+    def rows(*numbers):
+        return spark.createDataFrame([(n,) for n in numbers], "x int")
+
+    store.commit("j", [Write("ns", "t", rows(1)), Write("ns", "t", rows(2), PART, "a"), Write("ns", "t", rows(3), PART, "b")])
+    store.commit("j", [Write("ns", "t", rows(4, 5), PART, "a")])
+    again = TableStore(spark, scratch)
+    assert values(again.read("ns", "t")) == [(1,), (3,), (4,), (5,)]
+    assert values(again.read("ns", "t", part="a")) == [(4,), (5,)]
+    assert again.read("ns", "t", rows(1).schema, part="c").isEmpty()
+    store.commit("j", [Write("ns", "t", rows(6))])
+    assert values(store.read("ns", "t")) == [(6,)]

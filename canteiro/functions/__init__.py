@@ -6,7 +6,7 @@ from canteiro.functions.json import (
     is_json_object,
     object_key_count,
     parse_body,
-    text_field,
+    text_fields,
 )
 from canteiro.functions.numbers import number_or_zero
 from canteiro.functions.text import canonical_company_id, digits_or_null, strip_non_digits
@@ -22,5 +22,5 @@ __all__ = [
     "parse_body",
     "registration_date",
     "strip_non_digits",
-    "text_field",
+    "text_fields",
 ]

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from canteiro.functions.util import as_column
 
@@ -58,12 +61,20 @@ def object_key_count(v: Column) -> Column:
     )
 
 
-def text_field(v: Column, name: str) -> Column:
-    """A top-level field as text: strings as they are, other values as JSON.
+def text_fields(body: Column | str, names: Iterable[str]) -> Column:
+    """A struct of the named fields of an object body: strings as they are, other values as JSON.
 
-    Missing fields and JSON nulls give NULL.
+    They are read from the text, as a variant keeps neither ``12.0`` nor the order of keys.
+    The last occurrence of a repeated key counts; missing fields and JSON nulls give NULL.
     """
-    return F.try_variant_get(v, f"$.{name}", "string")
+    return F.from_json(as_column(body), T.StructType([T.StructField(n, T.StringType()) for n in names]))
+
+
+def object_elements(body: Column | str, v: Column, name: str) -> Column:
+    """The JSON texts of the objects in an array field of a body, whose variant is ``v``."""
+    texts = F.from_json(as_column(body), T.StructType([T.StructField(name, T.ArrayType(T.StringType()))]))[name]
+    elements = F.try_variant_get(v, f"$.{name}", "array<variant>")
+    return F.array_compact(F.zip_with(elements, texts, lambda e, text: F.when(is_json_object(e), text)))
 
 
 def number_field_or_zero(v: Column, name: str) -> Column:

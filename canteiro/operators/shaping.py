@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canteiro.functions.dates import iso_date_prefix
-from canteiro.functions.json import is_json_object, number_field_or_zero, parse_body, text_field
+from canteiro.functions.json import is_json_object, number_field_or_zero, object_elements, parse_body, text_fields
 from canteiro.functions.text import digits_or_null
 from canteiro.schemas import COMPANY_SCHEMA, PARTNER_COLUMNS, PARTNER_SCHEMA
 
@@ -22,16 +22,20 @@ COMPANY_RENAMED_FIELDS = {
 }
 # Company columns reduced to their digits: column -> body field.
 COMPANY_DIGIT_FIELDS = {"cep": "cep", "telefone_1": "ddd_telefone_1", "telefone_2": "ddd_telefone_2"}
-PARTNER_TEXT_FIELDS = ["nome_socio", "cnpj_cpf_do_socio", "qualificacao_socio", "faixa_etaria"]
+OPENING_DATE_FIELD = "data_inicio_atividade"
+BODY_TEXT_FIELDS = [
+    *COMPANY_TEXT_FIELDS, *COMPANY_RENAMED_FIELDS.values(), *COMPANY_DIGIT_FIELDS.values(), OPENING_DATE_FIELD,
+]
+PARTNER_TEXT_FIELDS = ["nome_socio", "cnpj_cpf_do_socio", "qualificacao_socio", "data_entrada_sociedade", "faixa_etaria"]
 
 
-def company_payload(v: Column) -> dict[str, Column]:
-    """Company columns read from a parsed body, by column name."""
-    cols = {name: text_field(v, name) for name in COMPANY_TEXT_FIELDS}
-    cols.update({name: text_field(v, src) for name, src in COMPANY_RENAMED_FIELDS.items()})
-    cols.update({name: digits_or_null(text_field(v, src)) for name, src in COMPANY_DIGIT_FIELDS.items()})
+def company_payload(v: Column, texts: Column) -> dict[str, Column]:
+    """Company columns by name, read from a parsed body and its ``BODY_TEXT_FIELDS``."""
+    cols = {name: texts[name] for name in COMPANY_TEXT_FIELDS}
+    cols.update({name: texts[src] for name, src in COMPANY_RENAMED_FIELDS.items()})
+    cols.update({name: digits_or_null(texts[src]) for name, src in COMPANY_DIGIT_FIELDS.items()})
     cols["capital_social"] = number_field_or_zero(v, "capital_social")
-    cols["data_abertura"] = iso_date_prefix(text_field(v, "data_inicio_atividade"))
+    cols["data_abertura"] = iso_date_prefix(texts[OPENING_DATE_FIELD])
     return cols
 
 
@@ -43,7 +47,8 @@ def company_rows(answers: DataFrame, body: str = "corpo", extra: tuple[str, ...]
     to the caller.
     """
     parsed = answers.withColumn("__v", parse_body(body)).where(is_json_object(F.col("__v")))
-    payload = company_payload(F.col("__v"))
+    parsed = parsed.withColumn("__t", text_fields(body, BODY_TEXT_FIELDS))
+    payload = company_payload(F.col("__v"), F.col("__t"))
     names = [f.name for f in COMPANY_SCHEMA.fields if f.name in payload]
     return parsed.select("cnpj", *extra, *[payload[n].alias(n) for n in names])
 
@@ -56,9 +61,9 @@ def company_table_rows(results: DataFrame) -> DataFrame:
     """
     # Parsed once per row; every column reads its field from this variant.
     parsed = results.withColumn("__v", F.when(F.col("status_consulta") == "ok", parse_body("corpo")))
-    v = F.col("__v")
+    parsed = parsed.withColumn("__t", text_fields("corpo", BODY_TEXT_FIELDS))
     ok = F.col("status_consulta") == "ok"
-    payload = company_payload(v)
+    payload = company_payload(F.col("__v"), F.col("__t"))
     cols = []
     for f in COMPANY_SCHEMA.fields:
         if f.name in ("cnpj", "data_consulta", "status_consulta"):
@@ -78,18 +83,16 @@ def partner_rows(answers: DataFrame, body: str = "corpo", extra: tuple[str, ...]
     one answer equal in every column appear once.
     """
     parsed = answers.withColumn("__v", parse_body(body)).where(is_json_object(F.col("__v")))
-    members = F.try_variant_get(F.col("__v"), "$.qsa", "array<variant>")
-    objects = F.filter(members, lambda e: is_json_object(e))
-    exploded = parsed.select("cnpj", *extra, F.explode(objects).alias("__p"))
-    p = F.col("__p")
-    shaped = exploded.select(
+    exploded = parsed.select("cnpj", *extra, F.explode(object_elements(body, F.col("__v"), "qsa")).alias("__p"))
+    partners = exploded.withColumn("__p", text_fields("__p", PARTNER_TEXT_FIELDS))
+    shaped = partners.select(
         "cnpj",
         *extra,
-        text_field(p, "nome_socio").alias("nome_socio"),
-        text_field(p, "cnpj_cpf_do_socio").alias("cnpj_cpf_do_socio"),
-        text_field(p, "qualificacao_socio").alias("qualificacao_socio"),
-        iso_date_prefix(text_field(p, "data_entrada_sociedade")).alias("data_entrada_sociedade"),
-        text_field(p, "faixa_etaria").alias("faixa_etaria"),
+        "__p.nome_socio",
+        "__p.cnpj_cpf_do_socio",
+        "__p.qualificacao_socio",
+        iso_date_prefix("__p.data_entrada_sociedade").alias("data_entrada_sociedade"),
+        "__p.faixa_etaria",
     )
     return shaped.dropDuplicates()
 

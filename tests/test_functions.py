@@ -13,7 +13,7 @@ from canteiro.functions import (
     number_or_zero,
     registration_date,
     strip_non_digits,
-    text_field,
+    text_fields,
 )
 from canteiro.functions.json import number_field_or_zero, object_key_count, parse_body
 
@@ -108,23 +108,22 @@ def test_body_kind(spark):
 
 def test_text_and_number_fields(spark):
     df = spark.createDataFrame(
-        [('{"n": "abc", "c": 12.5, "d": null, "o": {"k": 1}}',),
+        [('{"n": "abc", "c": 12.5, "d": null, "o": {"k": 123.0, "a": [1]}}',),
          ('{"c": "1500.50"}',), ('{"c": "1,5"}',), ('{"c": true}',), ('{"c": "NaN"}',)],
         "b string",
     )
     v = parse_body("b")
     rows = df.select(
-        text_field(v, "n").alias("n"), text_field(v, "d").alias("d"), text_field(v, "o").alias("o"),
-        text_field(v, "missing").alias("m"), number_field_or_zero(v, "c").alias("c"),
+        text_fields("b", ["n", "d", "o", "missing"]).alias("t"), number_field_or_zero(v, "c").alias("c"),
     ).collect()
-    assert (rows[0].n, rows[0].d, rows[0].o, rows[0].m, rows[0].c) == ("abc", None, '{"k":1}', None, 12.5)
+    assert tuple(rows[0].t) == ("abc", None, '{"k":123.0,"a":[1]}', None) and rows[0].c == 12.5
     assert [r.c for r in rows[1:]] == [1500.5, 0.0, 0.0, 0.0]
 
 
 def test_repeated_key_last_wins_and_key_count(spark):
     df = spark.createDataFrame([('{"a": 1, "a": 2, "b": 3}',), ("[1]",)], "b string")
     v = parse_body("b")
-    rows = df.select(text_field(v, "a").alias("a"), object_key_count(v).alias("k")).collect()
+    rows = df.select(text_fields("b", ["a"])["a"].alias("a"), object_key_count(v).alias("k")).collect()
     assert (rows[0].a, rows[0].k) == ("2", 2)
     assert rows[1].k is None
 

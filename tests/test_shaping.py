@@ -46,6 +46,15 @@ def test_partner_rows_skip_non_objects_and_repeats(spark):
     ]
 
 
+def test_values_that_are_not_texts_keep_their_json(spark):
+    body = """{"numero": 123.0, "bairro": {"z": 1, "a": 2}, "uf": true, "email": "a", "email": null, "cep": 1310100,
+        "qsa": ["{}", {"nome_socio": 7.0, "faixa_etaria": "1", "faixa_etaria": "2"}, [{}]]}"""
+    company = company_rows(answers(spark, [("1", body)])).first()
+    assert (company.numero, company.bairro, company.uf, company.email) == ("123.0", '{"z":1,"a":2}', "true", None)
+    assert company.cep == "1310100"
+    assert values(partner_rows(answers(spark, [("1", body)])), *PARTNER_COLUMNS) == [("1", "7.0", None, None, None, "2")]
+
+
 def test_table_rows_of_results(spark):
     results = spark.createDataFrame(
         [("1", "ok", 1, 200, FULL, dt.datetime(2024, 1, 1)), ("2", "erro", 3, 500, None, dt.datetime(2024, 1, 2)),

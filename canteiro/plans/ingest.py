@@ -32,8 +32,10 @@ JOB = "ingest"
 # Raw tables the later jobs need.
 REQUIRED_TABLES = ("obras", "areas")
 LOADED, STALE, FAILED = "loaded", "stale", "failed"
-# Partition column of the staged raw records: the landed file of each member.
+# Partition columns of the staged raw records: the landed file of each member, and
+# whether the record has a wrong number of fields.
 MEMBER_PART = "membro_arquivo"
+FAULTY_PART = "malformado"
 
 
 class ArchiveRun:
@@ -123,44 +125,49 @@ class ArchiveRun:
                 self._stats = self.spark.read.parquet(self.store.stage(stats))
         return self._stats
 
-    def stage_tables(self, members: list[dict]) -> dict[str, str]:
+    def stage_tables(self, members: list[T.Row]) -> dict[str, tuple[int, int, str | None]]:
         """Write the records of ``members`` once, ready to publish.
 
         One Spark job per CSV dialect and header writes every member of that
         kind in parallel, one folder per member (partitioned by landed file),
-        with the header's columns and ``posicao`` only. Returns each member's
-        folder by landed file path; members without records get none.
+        with the header's columns and ``posicao`` only. Records with a wrong number
+        of fields go to a folder of their own. Returns by landed file path the number
+        of records, how many of them are faulty, and the folder of the sound ones.
         """
-        groups: dict[tuple, list[dict]] = {}
+        groups: dict[tuple, list[str]] = {}
         for m in members:
-            columns = tuple(header_fields(m["cabecalho_linha"], m["delimitador"]))
-            groups.setdefault((m["delimitador"], columns, m["fim_crlf"]), []).append(m)
-        folders = {}
-        for (delimiter, columns, crlf), group in groups.items():
-            rows = read_all_text(self.spark, [m["arquivo"] for m in group], delimiter, list(columns), crlf)
-            part = F.regexp_extract("__file", "[^/]+$", 0).alias(MEMBER_PART)
-            path = self.store.stage(rows.select(*columns, POSITION, part), partition_by=[MEMBER_PART])
-            for m in group:
-                if m["linhas"]:
-                    folders[m["arquivo"]] = f"{path}/{MEMBER_PART}={m['arquivo'].rsplit('/', 1)[-1]}"
-        return folders
+            columns = tuple(header_fields(m.cabecalho_linha, m.delimitador))
+            groups.setdefault((m.delimitador, columns, bool(m.fim_crlf)), []).append(m.arquivo)
+        staged = {}
+        for (delimiter, columns, crlf), files in groups.items():
+            rows = read_all_text(self.spark, files, delimiter, list(columns), crlf)
+            parts = [F.regexp_extract("__file", "[^/]+$", 0).alias(MEMBER_PART), F.col(MALFORMED).cast("int").alias(FAULTY_PART)]
+            path = self.store.stage(rows.select(*columns, POSITION, *parts), partition_by=[MEMBER_PART, FAULTY_PART])
+            written = self.spark.read.schema(f"{POSITION} bigint, {MEMBER_PART} string, {FAULTY_PART} int").parquet(path)
+            counts = written.groupBy(MEMBER_PART, FAULTY_PART).count().collect()
+            found = {(r[MEMBER_PART], r[FAULTY_PART]): r["count"] for r in counts}
+            for file in files:
+                name = file.rsplit("/", 1)[-1]
+                sound, faulty = found.get((name, 0), 0), found.get((name, 1), 0)
+                folder = f"{path}/{MEMBER_PART}={name}/{FAULTY_PART}=0" if sound else None
+                staged[file] = sound + faulty, faulty, folder
+        return staged
 
     def archive_summary(self) -> list[dict]:
-        """One entry per archive, in arrival order, with its members' metadata."""
+        """One entry per archive, in arrival order, with its members' metadata and staged records."""
         checks = {r.caminho: r.motivo for r in self.checks.collect()}
-        stats = {(r.caminho, r.membro): r for r in self.file_stats.collect()}
         members: dict[str, list[dict]] = {}
-        for m in self.members.select(
+        found = self.members.select(
             "caminho", "membro", "tabela", "arquivo", "delimitador", "cabecalho_linha", "fim_crlf", "encoding",
             "colunas", "erro"
-        ).collect():
-            s = stats.get((m.caminho, m.membro))
+        ).collect()
+        staged = self.stage_tables([m for m in found if m.arquivo is not None])
+        for m in found:
+            records, faulty, folder = staged.get(m.arquivo, (None, None, None))
             members.setdefault(m.caminho, []).append({
                 "membro": m.membro, "tabela": m.tabela, "arquivo": m.arquivo, "delimitador": m.delimitador,
-                "cabecalho_linha": m.cabecalho_linha, "fim_crlf": bool(m.fim_crlf), "encoding": m.encoding,
-                "colunas": m.colunas,
-                "erro": m.erro, "linhas": None if s is None else s.linhas,
-                "ruins": None if s is None else s.ruins,
+                "cabecalho_linha": m.cabecalho_linha, "encoding": m.encoding, "colunas": m.colunas, "erro": m.erro,
+                "linhas": records, "ruins": faulty, "pasta": folder,
             })
         order = self.archives.select("caminho", "recebido_em").orderBy("recebido_em", "caminho").collect()
         out = []
@@ -214,8 +221,6 @@ def ingest_archives(store: TableStore, archives: DataFrame, budget: int = 0,
     summary = run.archive_summary()
     if stop_after is not None:
         summary = summary[:max(0, stop_after)]
-    accepted = [a for a in summary if a["motivo"] is None and a["parse_ok"]]
-    folders = run.stage_tables([m for a in accepted for m in a["members"]])
     results = []
     try:
         for a in summary:
@@ -230,9 +235,8 @@ def ingest_archives(store: TableStore, archives: DataFrame, budget: int = 0,
                 for m in a["members"]:
                     note = json.dumps({"caminho": a["caminho"], "membro": m["membro"], "encoding": m["encoding"],
                                        "linhas": m["linhas"], "colunas": m["colunas"]})
-                    folder = folders.get(m["arquivo"])
-                    frame = None if folder else _empty_member_table(store.spark, m)
-                    writes.append(Write(RAW, m["tabela"], frame, REPLACE, note=note, path=folder))
+                    frame = None if m["pasta"] else _empty_member_table(store.spark, m)
+                    writes.append(Write(RAW, m["tabela"], frame, REPLACE, note=note, path=m["pasta"]))
             writes.append(Write("", "archive", None, MARK,
                                 note=json.dumps({"caminho": a["caminho"], "resultado": result})))
             store.commit(JOB, writes)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -13,25 +14,13 @@ from pyspark.sql import functions as F
 from canteiro.llm.words import shingle_hashes, word_hashes
 from canteiro.sources.tables import read_table, stored
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 WORDS_PER_BLOCK = 1_000_000
 NGRAMS_PER_PARTITION = 4_000_000
 LEAST_PARTITIONS = 256
 
 
-def ngrams_of(words: np.ndarray, sizes: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the n-grams that end at each word, one row for each length, and where a document has them.
-
-    An n-gram of length n exists from the nth word of its document on.
-    """
-    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    hashes = np.zeros((order, len(words)), np.uint64)
-    for n in range(1, order + 1):
-        hashes[n - 1, n - 1 :] = shingle_hashes(words, n) + np.uint64(n)
-    return hashes, place >= np.arange(order)[:, None]
-
-
 def score_documents(df: DataFrame, key: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
     """Score each text by a model of all the other texts: ``key``, ``n_words``, ``log_score``, ``score``.
 
@@ -45,57 +34,61 @@ def score_documents(df: DataFrame, key: str = "doc_id", text: str = "text", orde
     Documents are gathered in blocks of bounded size. Each block sends every n-gram it
     holds once, with its count, to the partition of the n-gram's hash, where the counts
     of all blocks are summed; the sums go back to the blocks that asked. So a word found
-    in every document costs one entry for each block, not for each document.
+    in every document costs one entry for each block, not for each document. The sums
+    are stored before they go back, so that the n-grams sent need no disk from then on.
     """
     spark = df.sparkSession
     key_type = df.schema[key].dataType.simpleString()
     blocks = stored(
         df.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).mapInArrow(
-            word_blocks, f"block string, keys array<{key_type}>, sizes binary, vocabulary binary, words binary"
+            word_blocks, f"block string, n_words bigint, keys array<{key_type}>, sizes binary, vocabulary binary, words binary"
         ),
         "word-blocks",
     )
-    sized = blocks.agg(F.sum(F.octet_length("words") / 4), F.count(F.lit(1))).first()
-    total = int(sized[0] or 0)
+    total = blocks.agg(F.sum("n_words")).first()[0] or 0
     partitions = max(LEAST_PARTITIONS, total * order // NGRAMS_PER_PARTITION)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _, sizes, words in rows_of(batches):
-            distinct, counts, _ = distinct_ngrams(words, sizes, order)
-            cuts = partition_cuts(distinct, partitions)
-            for part in np.flatnonzero(np.diff(cuts)).tolist():
-                a, b = cuts[part], cuts[part + 1]
+            for n in range(1, order + 1):
+                distinct, counts, _, _ = distinct_ngrams(words, sizes, n)
+                cuts = partition_cuts(distinct, partitions)
+                parts = np.flatnonzero(np.diff(cuts))
+                ranges = [slice(cuts[part], cuts[part + 1]) for part in parts]
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "part": pa.array([part], pa.int32()),
-                        "block": [block],
-                        "ngrams": pa.array([packed(distinct[a:b], np.uint64)], pa.binary()),
-                        "counts": pa.array([packed(counts[a:b], np.uint32)], pa.binary()),
+                        "part": pa.array(parts, pa.int32()),
+                        "block": pa.array([block] * len(parts), pa.string()),
+                        "length": pa.array([n] * len(parts), pa.int32()),
+                        "ngrams": pa.array([packed(steps(distinct[r])) for r in ranges], pa.binary()),
+                        "counts": pa.array([packed(counts[r]) for r in ranges], pa.binary()),
                     }
                 )
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = [unpacked(x.as_py(), np.uint64) for x in table.column("ngrams")]
-        counts = np.concatenate([unpacked(x.as_py(), np.uint32) for x in table.column("counts")])
+        asked = [unpacked(x.as_py(), np.uint64).cumsum() for x in table.column("ngrams")]
+        counts = np.concatenate([unpacked(x.as_py(), np.int64) for x in table.column("counts")])
         distinct, place = np.unique(np.concatenate(asked), return_inverse=True)
         sums = np.bincount(place, counts, len(distinct)).astype(np.int64)[place]
         ends = np.cumsum([len(a) for a in asked])
-        answers = [packed(s, np.int64) for s in np.split(sums, ends[:-1])]
-        return pa.table(
-            {"block": table.column("block"), "part": table.column("part"), "sums": pa.array(answers, pa.binary())}
-        )
+        answers = [packed(s) for s in np.split(sums, ends[:-1])]
+        return table.select(["block", "length", "part"]).append_column("sums", pa.array(answers, pa.binary()))
 
-    requests = blocks.mapInArrow(ask, "part int, block string, ngrams binary, counts binary")
-    answers = requests.groupBy("part").applyInArrow(answer, "block string, part int, sums binary")
-    known = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "sums"))).alias("answers"))
+    requests = blocks.mapInArrow(ask, "part int, block string, length int, ngrams binary, counts binary")
+    with shuffles_dropped(spark):
+        answers = stored(
+            requests.groupBy("part").applyInArrow(answer, "block string, length int, part int, sums binary"), "ngram-sums"
+        )
+    known = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("length", "part", "sums"))).alias("answers"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             replies = batch.column("answers")
             for i, (_, keys, sizes, words) in enumerate(rows_of([batch])):
-                parts = [unpacked(p["sums"], np.int64) for p in replies[i].as_py() or []]
-                sums = np.concatenate([np.zeros(0, np.int64), *parts])
-                logs = word_scores(words, sizes, sums, total, order)
+                sums = [[np.zeros(0, np.int64)] for _ in range(order)]
+                for reply in replies[i].as_py() or []:
+                    sums[reply["length"] - 1].append(unpacked(reply["sums"], np.int64))
+                logs = word_scores(words, sizes, [np.concatenate(s) for s in sums], total)
                 ends = np.cumsum(sizes)
                 summed = np.concatenate([[0.0], np.cumsum(logs)])
                 log_score = summed[ends] - summed[ends - sizes]
@@ -109,15 +102,31 @@ def score_documents(df: DataFrame, key: str = "doc_id", text: str = "text", orde
     return blocks.join(known, "block", "left").mapInArrow(score, schema)
 
 
-def packed(values: np.ndarray, kind: type) -> bytes:
-    """Numbers as bytes, all first bytes first: small or sorted numbers then compress well."""
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(values, kind).view(np.uint8).reshape(-1, size).T.tobytes()
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query that ends meanwhile."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers of 8 bytes compressed, all first bytes first: small numbers then need little space."""
+    return pa.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def steps(hashes: np.ndarray) -> np.ndarray:
+    """Sorted hashes as the differences from one to the next, which are smaller; their running sum restores them."""
+    return np.diff(hashes, prepend=np.uint64(0))
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    plain = pa.input_stream(pa.py_buffer(data), compression="zstd").read()
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,12 +143,13 @@ def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([uuid.uuid4().hex]),
+                    pa.array([len(words)], pa.int64()),
                     pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
                     pa.array([np.diff(starts).tobytes()], pa.binary()),
-                    pa.array([vocabulary.tobytes()], pa.binary()),
-                    pa.array([packed(words, np.uint32)], pa.binary()),
+                    pa.array([packed(steps(vocabulary))], pa.binary()),
+                    pa.array([packed(words)], pa.binary()),
                 ],
-                names=["block", "keys", "sizes", "vocabulary", "words"],
+                names=["block", "n_words", "keys", "sizes", "vocabulary", "words"],
             )
             first, size = at + 1, 0
 
@@ -149,17 +159,24 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array,
     for batch in batches:
         columns = [batch.column(c) for c in ("block", "keys", "sizes", "vocabulary", "words")]
         for block, keys, sizes, vocabulary, words in zip(*columns, strict=True):
-            hashes = np.frombuffer(vocabulary.as_py(), np.uint64)[unpacked(words.as_py(), np.uint32)]
+            hashes = unpacked(vocabulary.as_py(), np.uint64).cumsum()[unpacked(words.as_py(), np.int64)]
             yield block.as_py(), keys.values, np.frombuffer(sizes.as_py(), np.int64), hashes
 
 
-def distinct_ngrams(words: np.ndarray, sizes: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's n-grams in order of hash, their counts, and the place of each word's n-grams among them."""
-    hashes, exists = ngrams_of(words, sizes, order)
-    distinct, found, counts = np.unique(hashes[exists], return_inverse=True, return_counts=True)
-    places = np.full(hashes.shape, -1, np.int64)
-    places[exists] = found
-    return distinct, counts, places
+def distinct_ngrams(words: np.ndarray, sizes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's n-grams of one length in order of hash, and their counts; the words that end one, and which one.
+
+    An n-gram lies in one document, so it ends at the document's nth word or later.
+    """
+    ends = np.flatnonzero(places(sizes) >= n - 1)
+    hashes = shingle_hashes(words, n)[ends - (n - 1)] + np.uint64(n)
+    distinct, found, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    return distinct, counts, ends, found
+
+
+def places(sizes: np.ndarray) -> np.ndarray:
+    """Each word's place in its document, from 0."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 def partition_cuts(distinct: np.ndarray, partitions: int) -> np.ndarray:
@@ -169,28 +186,26 @@ def partition_cuts(distinct: np.ndarray, partitions: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(distinct, edges), [len(distinct)]])
 
 
-def word_scores(words: np.ndarray, sizes: np.ndarray, sums: np.ndarray, total: int, order: int) -> np.ndarray:
-    """Natural logarithm of each word's score, given the corpus count of each distinct n-gram of the block."""
-    _, _, places = distinct_ngrams(words, sizes, order)
-    if not len(words):
-        return np.empty(0)
+def word_scores(words: np.ndarray, sizes: np.ndarray, sums: Sequence[np.ndarray], total: int) -> np.ndarray:
+    """Natural logarithm of each word's score; ``sums`` has the corpus counts of the block's distinct n-grams by length."""
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    others = np.zeros(places.shape, np.int64)
-    for n, row in enumerate(places):
-        held = np.flatnonzero(row >= 0)
-        pair = row[held] * len(sizes) + owner[held]
-        _, at, own = np.unique(pair, return_inverse=True, return_counts=True)
-        others[n, held] = sums[row[held]] - own[at]
-    rest = np.maximum(total - sizes[owner], 1)
-    longest = np.minimum(np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes), order - 1)
-    scores = np.log(np.maximum(others[0], 0.5) / rest) + longest * np.log(BACKOFF)
-    for n in range(1, order):
-        seen = np.flatnonzero(others[n] > 0)
-        context = others[n - 1, seen - 1]
-        scores[seen] = np.log(others[n, seen] / context) + (longest[seen] - n) * np.log(BACKOFF)
+    longest = np.minimum(places(sizes), len(sums) - 1)
+    scores, context = np.zeros(len(words)), np.zeros(0, np.int64)
+    for n, known in enumerate(sums):
+        _, _, ends, found = distinct_ngrams(words, sizes, n + 1)
+        _, at, own = np.unique(found * len(sizes) + owner[ends], return_inverse=True, return_counts=True)
+        others = np.zeros(len(words), np.int64)
+        others[ends] = known[found] - own[at]
+        if n:
+            seen = np.flatnonzero(others > 0)
+            scores[seen] = np.log(others[seen] / context[seen - 1]) + (longest[seen] - n) * np.log(BACKOFF)
+        else:
+            rest = np.maximum(total - sizes[owner], 1)
+            scores = np.log(np.maximum(others, 0.5) / rest) + longest * np.log(BACKOFF)
+        context = others
     return scores
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How well a bigram model of all other documents predicts each document."""
+    """How well a trigram model of all other documents predicts each document."""
     return score_documents(read_table(spark, folder, "documents").select("doc_id", "text"))

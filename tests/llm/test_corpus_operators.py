@@ -79,22 +79,38 @@ def test_rare_shingles_find_every_similar_pair(spark, edited_texts):
     assert len(pairs) == len(set(pairs)) < len(texts) ** 2 / 8
 
 
-def test_backoff_scores_match_plain_counts(odd, odd_rows, empty):
+def ngram_counts(text, most):
+    return Counter(tuple(text[i : i + n]) for n in range(1, most + 1) for i in range(len(text) - n + 1))
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_backoff_scores_match_plain_counts(odd, odd_rows, empty, order):
     texts = {doc: words(text) for doc, text, *_ in odd_rows}
-    one = Counter(w for t in texts.values() for w in t)
-    two = Counter(p for t in texts.values() for p in zip(t, t[1:]))
-    got = {r.doc_id: r for r in score_documents(odd).collect()}
+    counts = sum((ngram_counts(t, order) for t in texts.values()), Counter())
+    total = sum(map(len, texts.values()))
+    got = {r.doc_id: r for r in score_documents(odd, order=order).collect()}
     for doc, text in texts.items():
-        own, pairs, expected = Counter(text), Counter(zip(text, text[1:])), 0.0
-        for i, word in enumerate(text):
-            pair = (text[i - 1], word)
-            if i and two[pair] > pairs[pair]:
-                expected += math.log((two[pair] - pairs[pair]) / (one[pair[0]] - own[pair[0]]))
-            else:
-                expected += math.log(max(one[word] - own[word], 0.5) / (one.total() - len(text))) + (math.log(0.4) if i else 0)
+        own, expected = ngram_counts(text, order), 0.0
+        for i in range(len(text)):
+            longest = min(i + 1, order)
+            for n in range(longest, 0, -1):
+                ngram = tuple(text[i - n + 1 : i + 1])
+                others = counts[ngram] - own[ngram]
+                if others or n == 1:
+                    before = counts[ngram[:-1]] - own[ngram[:-1]] if n > 1 else total - len(text)
+                    expected += math.log(max(others, 0.5) / before) + (longest - n) * math.log(0.4)
+                    break
         assert got[doc].log_score == pytest.approx(expected, abs=1e-6)
         assert (got[doc].score is None) == (not text)
-    assert score_documents(empty).count() == 0
+    assert score_documents(empty, order=order).count() == 0
+
+
+def test_known_pairs_in_a_new_order_score_lower(spark):
+    # All pairs of "a b y" are in other texts, but the three words in a row are not.
+    rows = [(1, "a b c"), (2, "a b c"), (3, "x b y"), (4, "x b y"), (5, "a b y")]
+    scored = score_documents(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    score = {r.doc_id: r.score for r in scored}
+    assert score[5] < score[1]
 
 
 def test_shards_are_even_and_mixed(spark, odd, odd_rows, empty):

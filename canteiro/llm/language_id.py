@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -16,9 +15,9 @@ from canteiro.llm.tables import sent_once
 from canteiro.sources.tables import read_table
 
 UNDETERMINED = "und"
+SPACE = ord(" ")
 ROWS_PER_LANGUAGE = 100
 CHARS_PER_LANGUAGE = 40_000
-MOST_SYMBOLS = 200
 STRETCH = 512
 SYMBOLS_AT_ONCE = 4_000_000
 
@@ -60,18 +59,24 @@ def automaton(symbols: Sequence[int], width: int) -> np.ndarray:
 
 
 class LanguageModels(NamedTuple):
-    """``symbol_of`` maps code points to symbols: 0 for all but letters, 1 for letters never seen in training."""
+    """Models read the UTF-8 bytes of letters, so that a script of any size needs few symbols.
+
+    ``letter_of`` maps code points to the letter in lower case, and to a space for all but
+    letters. ``symbol_of`` maps bytes to symbols: 0 for the space, 1 for bytes never seen in
+    training.
+    """
 
     languages: list[str]
     tables: list[np.ndarray]
+    letter_of: np.ndarray
     symbol_of: np.ndarray
 
     def symbols(self, text: str) -> np.ndarray:
-        """Letters as symbols, with one 0 for each gap between words."""
-        found = self.symbol_of[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
-        keep = found != 0
-        keep[1:] |= found[:-1] != 0
-        return found[keep]
+        """The bytes of all letters as symbols, with one 0 for each gap between words."""
+        found = self.letter_of[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+        keep = found != SPACE
+        keep[1:] |= found[:-1] != SPACE
+        return self.symbol_of[utf8_bytes(found[keep])]
 
     def phrase_rates(self, texts: Sequence[str]) -> np.ndarray:
         """Phrases per symbol that each language (column) needs for each text (row); NaN without letters.
@@ -110,19 +115,23 @@ class LanguageModels(NamedTuple):
         return rates / np.maximum(sizes, 1)[:, None]
 
 
+def utf8_bytes(codes: np.ndarray) -> np.ndarray:
+    return np.frombuffer(codes.tobytes().decode("utf-32-le").encode(), np.uint8)
+
+
 def build_models(samples: Mapping[str, str]) -> LanguageModels:
     """Models of the languages whose training text is given."""
-    lowered = {language: text.lower() for language, text in samples.items()}
-    counts = Counter(c for text in lowered.values() for c in text if c.isalpha())
-    numbers = {c: i for i, (c, _) in enumerate(counts.most_common(MOST_SYMBOLS), 2)}
-    symbol_of = np.zeros(0x110000, np.uint8)
-    for code in range(0x110000):
-        char = chr(code)
-        if char.isalpha():
-            symbol_of[code] = numbers.get(char.lower(), 1)
-    models = LanguageModels(sorted(lowered), [], symbol_of)
+    letters = (chr(code) for code in range(0x110000))
+    letter_of = np.array([ord(c.lower()[0]) if c.isalpha() else SPACE for c in letters], np.uint32)
+    models = LanguageModels(sorted(samples), [], letter_of, np.arange(256, dtype=np.uint8))
+    seen = np.unique(np.concatenate([np.zeros(0, np.uint8), *(models.symbols(text) for text in samples.values())]))
+    seen = seen[seen != SPACE]
+    symbol_of = np.ones(256, np.uint8)
+    symbol_of[SPACE] = 0
+    symbol_of[seen] = np.arange(2, len(seen) + 2)
+    models = models._replace(symbol_of=symbol_of)
     for language in models.languages:
-        models.tables.append(automaton(models.symbols(lowered[language]).tolist(), len(numbers) + 2))
+        models.tables.append(automaton(models.symbols(samples[language]).tolist(), len(seen) + 2))
     return models
 
 

@@ -142,16 +142,21 @@ def train(
     rows_per_language: int = ROWS_PER_LANGUAGE,
     chars_per_language: int = CHARS_PER_LANGUAGE,
 ) -> LanguageModels:
-    """Learn each label's model from a bounded sample of its rows, chosen by the hash of their text.
+    """Learn each label's model from a bounded sample of passages, chosen by their hash.
 
-    At most ``rows_per_language`` rows and ``chars_per_language`` characters of each
-    label are used, an equal part of each row. Rows without text or label are skipped.
+    Each text offers one passage, from a place given by the text's hash, so that common page
+    headers do not fill the sample; copies of a passage count once. At most
+    ``rows_per_language`` passages and ``chars_per_language`` characters of each label are
+    used. Rows without text or label are skipped.
     """
     nth = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("text"), "text"))
     part = max(1, chars_per_language // rows_per_language)
+    whole = F.col(f"`{text}`")
+    start = F.pmod(F.xxhash64(whole), F.greatest(F.length(whole) - part, F.lit(0)) + 1).cast("int") + 1
     sample = (
-        labelled.select(F.col(f"`{language}`").alias("language"), F.substring(f"`{text}`", 1, part).alias("text"))
+        labelled.select(F.col(f"`{language}`").alias("language"), F.substring(whole, start, F.lit(part)).alias("text"))
         .where("language IS NOT NULL AND text <> ''")
+        .distinct()
         .withColumn("nth", nth)
         .where(F.col("nth") <= rows_per_language)
     )

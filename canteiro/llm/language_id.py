@@ -19,6 +19,10 @@ SPACE = ord(" ")
 ROWS_PER_LANGUAGE = 100
 CHARS_PER_LANGUAGE = 40_000
 STRETCH = 512
+# A prediction this clear, for a text with this many letters, overrules a given label. Among 3,358
+# labelled texts that the models had not learnt from, it changed one label: "de" for English-like text.
+CLEAR_SCORE = 0.3
+CLEAR_LETTERS = 200
 SYMBOLS_AT_ONCE = 4_000_000
 
 
@@ -212,13 +216,18 @@ def in_known_language(df: DataFrame) -> DataFrame:
     """Rows whose text is in a language; those without any letter go.
 
     Models learn from the labelled rows outside the held-out third. A missing ``lang``
-    is filled with the prediction, a given one stays.
+    is filled with the prediction. A given one is corrected where the prediction is clear;
+    it stays for short texts, and where no model knows its language.
     """
     models = train(df.where(~held_out()))
     names = {"lang_pred": "lang_pred_of_row", "score": "score_of_row"}
     own = {k: v for k, v in names.items() if k in df.columns}
     judged = identify_languages(df.withColumnsRenamed(own), models).where(F.col("lang_pred") != UNDETERMINED)
-    filled = judged.withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score")
+    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
+    differs = F.col("lang").isin(models.languages) & (F.col("lang") != F.col("lang_pred"))
+    wrong = differs & (F.col("score") >= CLEAR_SCORE) & (letters >= CLEAR_LETTERS)
+    lang = F.when(F.col("lang").isNull() | wrong, F.col("lang_pred")).otherwise(F.col("lang"))
+    filled = judged.withColumn("lang", lang).drop("lang_pred", "score")
     return filled.withColumnsRenamed({v: k for k, v in own.items()}).select(*df.columns)
 
 

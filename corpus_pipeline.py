@@ -13,7 +13,7 @@ from canteiro.sources.tables import read_table, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without any letter and fill in missing languages."""
+    """Drop texts without any letter; fill in missing languages and correct clearly wrong ones."""
     return in_known_language(docs)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from canteiro.llm.tables import sent_once
+from canteiro.llm.tables import sent_once, unused_name
 from canteiro.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -220,8 +220,7 @@ def in_known_language(df: DataFrame) -> DataFrame:
     it stays for short texts, and where no model knows its language.
     """
     models = train(df.where(~held_out()))
-    names = {"lang_pred": "lang_pred_of_row", "score": "score_of_row"}
-    own = {k: v for k, v in names.items() if k in df.columns}
+    own = {c: unused_name(df, f"{c}_of_row") for c in ("lang_pred", "score") if c in df.columns}
     judged = identify_languages(df.withColumnsRenamed(own), models).where(F.col("lang_pred") != UNDETERMINED)
     letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
     differs = F.col("lang").isin(models.languages) & (F.col("lang") != F.col("lang_pred"))

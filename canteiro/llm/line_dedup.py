@@ -60,21 +60,23 @@ def drop_shared_lines(
         .join(shared, ["_h1", "_h2"])
         .where(~F.col("_doc").eqNullSafe(F.col("_keeper")))
         .groupBy("_doc")
-        .agg(F.collect_set("_at").alias("_dropped"))
+        .agg(F.collect_set("_at").alias("_places"))
     )
-    all_lines, gone = unused_name(df, "lines"), F.coalesce("_dropped", F.array().cast("array<int>"))
+    all_lines, doc, places_gone = (unused_name(df, wish) for wish in ("lines", "doc", "places"))
+    dropped = dropped.select(F.col("_doc").alias(doc), F.col("_places").alias(places_gone))
+    gone = F.coalesce(places_gone, F.array().cast("array<int>"))
     # Positions in rows that share a key may lie beyond the end of the shorter text.
     places = F.sequence(F.lit(0), F.size(all_lines) - 1)
     stay = F.array_except(places, gone)
     return (
         df.select(*(F.col(f"`{c}`") for c in kept))
-        .join(dropped, F.col(f"`{key}`").eqNullSafe(F.col("_doc")), "left")
+        .join(dropped, F.col(f"`{key}`").eqNullSafe(F.col(doc)), "left")
         .withColumn(all_lines, lines)
         .select(
             *(F.col(f"`{c}`") for c in kept),
             F.size(all_lines).cast("long").alias("n_lines"),
             (F.size(all_lines) - F.size(stay)).cast("long").alias("n_dropped"),
-            F.when(F.col("_dropped").isNull(), F.coalesce(F.col(f"`{text}`"), F.lit("")))
+            F.when(F.col(places_gone).isNull(), F.coalesce(F.col(f"`{text}`"), F.lit("")))
             .otherwise(F.array_join(F.transform(stay, lambda i: F.get(F.col(all_lines), i)), "\n"))
             .alias("kept_text"),
         )

@@ -156,11 +156,12 @@ def mixed_documents(df: DataFrame, seed: int = 29) -> DataFrame:
     """
     size = unused_name(df, "mix_words")
     mixed = mix_sources(df.withColumn(size, F.regexp_count("text", F.lit(WORD))), size, seed=seed)
-    taken = mixed.withColumn("_span", F.explode("spans")).withColumn(
-        "text", words_between("text", size, "_span.first_word", "_span.end_word")
+    span = unused_name(mixed, "span")
+    taken = mixed.withColumn(span, F.explode("spans")).withColumn(
+        "text", words_between("text", size, f"{span}.first_word", f"{span}.end_word")
     )
     if "n_chars" in df.columns:
-        cut = F.col("_span.end_word") - F.col("_span.first_word") < F.col(size)
+        cut = F.col(f"{span}.end_word") - F.col(f"{span}.first_word") < F.col(size)
         length = F.length("text").cast(df.schema["n_chars"].dataType)
         taken = taken.withColumn("n_chars", F.when(cut, length).otherwise(F.col("n_chars")))
     return taken.select(*df.columns)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteiro.llm.bag_minhash import bags, signatures
+from canteiro.llm.tables import batches_up_to, unused_name
 from canteiro.llm.words import mixed_bits, shingle_hashes, word_hashes
 from canteiro.operators.components import connected_components
 from canteiro.sources.tables import read_table, stored
@@ -22,7 +23,9 @@ BANDS, PLACES = 20, 5
 LEAST_YIELD = 0.01
 # Size of the table that tells common shingles from rare ones, one byte each.
 SLOTS = 1 << 20
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 1_000_000
+# A pair of texts brings both bags, so unbounded batches of pairs would fill the memory beside the heap.
+BATCH_BYTES = "8m"
 
 
 def groups_of(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
@@ -202,11 +205,13 @@ def near_copy_classes(df: DataFrame, key: str = "doc_id", text: str = "text", le
     """
     key_type = df.schema[key].dataType.simpleString()
     rows = df.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    signed = stored(rows.mapInArrow(sign, f"key {key_type}, node binary, bands array<bigint>"), "signatures")
-    worded = signed.where("node IS NOT NULL").groupBy("node")
-    nodes = stored(worded.agg(F.min("key").alias("key"), F.first("bands").alias("bands")), "texts")
+    with batches_up_to(df.sparkSession, BATCH_BYTES):
+        signed = stored(rows.mapInArrow(sign, f"key {key_type}, node binary, bands array<bigint>"), "signatures")
+        worded = signed.where("node IS NOT NULL").groupBy("node")
+        nodes = stored(worded.agg(F.min("key").alias("key"), F.first("bands").alias("bands")), "texts")
+        links = stored(similar_texts(nodes, rows, least), "links")
 
-    roots = connected_components(similar_texts(nodes, rows, least), "node", "hub")
+    roots = connected_components(links, "node", "hub")
     rooted = nodes.select("node", "key").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = rooted.groupBy("root").agg(F.min("key").alias("class_id"))
     # Written first, so that the join below can split a node that very many copies share.
@@ -220,8 +225,9 @@ def one_of_each_class(df: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Of rows that agree in key and text one stays. Rows without a key all stay.
     """
-    kept = near_copy_classes(df, key, text).where(F.col(key) == F.col("class_id")).select(F.col(key).alias("_kept")).distinct()
-    first = df.join(kept, F.col(f"`{key}`") == F.col("_kept"), "left_semi").dropDuplicates([key, text])
+    kept = unused_name(df, "kept")
+    firsts = near_copy_classes(df, key, text).where(F.col(key) == F.col("class_id")).select(F.col(key).alias(kept)).distinct()
+    first = df.join(firsts, F.col(f"`{key}`") == F.col(kept), "left_semi").dropDuplicates([key, text])
     return first.unionByName(df.where(F.col(f"`{key}`").isNull()))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,10 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
 LEAST_VALUE = 8
+# Bounds how many characters of a long run are held one by one.
+WINDOWS_PER_PIECE = 4096
+# The character that stands for a count of 0.
+ZERO = 48
 
 
 class CharacterClass(NamedTuple):
@@ -32,12 +37,13 @@ CLASSES = (
     CharacterClass("random_text", DIGITS + LETTERS + LETTERS.upper() + "+/_-", 20, 3.75),
 )
 # Runs that look random but are not secret: plain words, numbers, words or numbers
-# joined by marks, UUIDs, and keys that documentation marks as examples.
+# joined by marks, UUIDs, and keys that documentation marks as examples. Groups repeat
+# without going back (*+), as the matcher would otherwise need stack for each repetition.
 ALLOWED = (
     "[A-Za-z]+",
     "[0-9]+",
-    "[A-Za-z]+([+/_-]+[A-Za-z]+)*[+/_-]*[0-9]{0,4}",
-    "[0-9]+([+/_-]+[0-9]+)*",
+    "[A-Za-z]++([+/_-]++[A-Za-z]++)*+[+/_-]*+[0-9]{0,4}",
+    "[0-9]++([+/_-]++[0-9]++)*+",
     "[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
     ".*EXAMPLE.*",
 )
@@ -78,44 +84,71 @@ def spans(found: Column, kind: str, rank: int) -> Column:
 
 
 def random_part(run: Column, kind: CharacterClass) -> Column:
-    """Start and end of the stretch of ``run`` covered by windows of high entropy; start is -1 where there is none.
+    """Start and end of the stretch of ``run`` covered by windows of high entropy; both are null where there is none.
 
-    One pass over the characters: each step adds the entering character to the counts
-    and takes off the leaving one. With counts c in a window of w characters the
-    entropy is log2(w) - sum(c * log2(c)) / w, so only two terms of the sum change.
+    Long runs are judged in pieces that overlap, so that each window lies in one piece.
+    """
+    starts = F.sequence(F.lit(1), F.length(run) - kind.window + 1, F.lit(WINDOWS_PER_PIECE))
+    length = F.lit(WINDOWS_PER_PIECE + kind.window - 1)
+    # Each step binds its result, which the next one would otherwise work out again at each use.
+    pieces = F.transform(starts, lambda start: F.split(run.substr(start, length), ""))
+    pieces = F.transform(pieces, lambda p: F.transform(p, lambda c: F.instr(F.lit(kind.alphabet), c)))
+    judged = F.transform(pieces, lambda p, i: F.struct(random_windows(p, kind).alias("part"), (i * WINDOWS_PER_PIECE).alias("at")))
+    none = F.struct(F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("end"))
+
+    def join(whole: Column, piece: Column) -> Column:
+        start = F.coalesce(whole["start"], piece["at"] + piece["part"]["start"])
+        return F.struct(start.alias("start"), (piece["at"] + piece["part"]["end"]).alias("end"))
+
+    return F.aggregate(F.filter(judged, lambda p: p["part"]["end"] > 0), none, join)
+
+
+def random_windows(codes: Column, kind: CharacterClass) -> Column:
+    """Start of the first and end of the last window of high entropy; the end is -1 where there is none.
+
+    ``codes`` are the characters as places in the alphabet, from 1. One pass over them adds
+    the entering character to the counts and takes off the leaving one. With counts c in a
+    window of w characters the entropy is log2(w) - sum(c * log2(c)) / w, so only two terms
+    of the sum change. The counts are a string with one character for each of the alphabet,
+    which is much faster to change than an array.
     """
     size = kind.window
     most_sum = size * (math.log2(size) - kind.least_bits)
 
-    def term(count: Column) -> Column:
-        return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
+    terms = [0.0, *(c * math.log2(c) for c in range(1, size + 1))]
+    # What the sum of terms gains when a count reaches each number.
+    gains = F.lit([0.0, *(b - a for a, b in pairwise(terms))])
+
+    def count(counts: Column, place: Column) -> Column:
+        return F.ascii(counts.substr(place, F.lit(1))) - ZERO
 
-    def step(state: Column, i: Column) -> Column:
-        enters = F.instr(F.lit(kind.alphabet), run.substr(i, F.lit(1)))
-        leaves = F.when(i > size, F.instr(F.lit(kind.alphabet), run.substr(i - size, F.lit(1)))).otherwise(0)
-        old = F.when(leaves > 0, F.get(state["counts"], leaves - 1)).otherwise(0)
-        new = F.get(state["counts"], enters - 1) - F.when(enters == leaves, 1).otherwise(0)
-        total = state["sum"] - term(old) + term(old - 1) - term(new) + term(new + 1)
+    def step(state: Column, at: Column) -> Column:
+        i, enters, leaves = at["i"], at["enters"], at["leaves"]
+        old = F.when(leaves > 0, count(state["counts"], leaves)).otherwise(0)
+        new = count(state["counts"], enters) - F.when(enters == leaves, 1).otherwise(0)
+        total = state["sum"] - F.get(gains, old) + F.get(gains, new + 1)
         random = (i >= size) & (total <= most_sum + 1e-9)
+        left = F.when(leaves > 0, F.overlay(state["counts"], F.char(old - 1 + ZERO), leaves, 1)).otherwise(state["counts"])
         return F.struct(
-            F.transform(
-                state["counts"],
-                lambda c, j: c + F.when(j == enters - 1, 1).otherwise(0) - F.when(j == leaves - 1, 1).otherwise(0),
-            ).alias("counts"),
+            F.overlay(left, F.char(new + 1 + ZERO), enters, 1).alias("counts"),
             total.alias("sum"),
             F.when(random & (state["start"] < 0), i - size).otherwise(state["start"]).alias("start"),
             F.when(random, i).otherwise(state["end"]).alias("end"),
         )
 
     empty = F.struct(
-        F.array_repeat(F.lit(0), len(kind.alphabet)).alias("counts"),
+        F.lit(chr(ZERO) * len(kind.alphabet)).alias("counts"),
         F.lit(0.0).alias("sum"),
         F.lit(-1).alias("start"),
         F.lit(-1).alias("end"),
     )
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length(run)), empty, step, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))
-    )
+
+    def move(code: Column, i: Column) -> Column:
+        leaves = F.when(i >= size, F.get(codes, i - size)).otherwise(0)
+        return F.struct((i + 1).alias("i"), code.alias("enters"), leaves.alias("leaves"))
+
+    moves = F.transform(codes, move)
+    return F.aggregate(moves, empty, step, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
 
 
 def random_runs(text: Column, kind: CharacterClass, rank: int, allowed: Sequence[str]) -> Column:
@@ -127,7 +160,7 @@ def random_runs(text: Column, kind: CharacterClass, rank: int, allowed: Sequence
         found = F.filter(found, lambda m: ~m["hit"].rlike(listed))
     judged = F.transform(found, lambda m: F.struct(m["start"].alias("at"), random_part(m["hit"], kind).alias("part")))
     return F.transform(
-        F.filter(judged, lambda m: m["part"]["start"] >= 0),
+        F.filter(judged, lambda m: m["part"]["start"].isNotNull()),
         lambda m: F.struct(
             (m["at"] + m["part"]["start"]).alias("start"),
             F.lit(rank).alias("rank"),
@@ -150,7 +183,7 @@ def find_secrets(
     digits), and one kind for each of ``classes``, whose runs count where a window
     reaches the class's entropy and no pattern of ``allowed`` matches the whole run.
     The allow-list never hides the first three kinds. Spans of different kinds may
-    overlap. Null and empty texts have none.
+    overlap. Null and empty texts have none. Texts and runs may be of any length.
     """
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle
@@ -25,3 +26,15 @@ def sent_once(spark: SparkSession, value: Any) -> Callable[[], Any]:
     """
     shared = spark.sparkContext.broadcast(cloudpickle.dumps(value))
     return lambda: pickle.loads(shared.value)
+
+
+@contextmanager
+def batches_up_to(spark: SparkSession, size: str) -> Iterator[None]:
+    """Bound the bytes that a Python worker is sent at once, for the jobs that run meanwhile."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

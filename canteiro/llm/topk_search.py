@@ -117,6 +117,7 @@ def nearest(
     the smaller id. A row never matches a query with its own id. Vectors hold whole
     numbers and products stay below 2**53, so that every score is exact. Rows with a
     null id or vector take no part, nor do vectors of another length than the query's.
+    The product of two empty vectors is 0.
     A query that is repeated is answered once for each row.
 
     Queries pass the data in blocks of bounded size. Each task indexes its rows in
@@ -180,7 +181,7 @@ def by_length(rows: list[dict]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     for row in rows:
         groups.setdefault(len(row["v"]), []).append(row)
     return {
-        size: (np.array([r["id"] for r in group], np.int64), np.array([r["v"] for r in group], np.float64).reshape(-1, size))
+        size: (np.array([r["id"] for r in group], np.int64), np.array([r["v"] for r in group], np.float64).reshape(len(group), size))
         for size, group in groups.items()
     }
 

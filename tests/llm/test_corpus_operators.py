@@ -188,3 +188,5 @@ def test_nearest_equals_brute_force(spark):
         expected |= {(query, k, int(ids[j]), int(scores[j])) for k, j in enumerate(np.lexsort((ids, -scores))[:5], 1)}
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
     assert nearest(df.limit(0), df.limit(0), 5).count() == 0
+    empty_vectors = df.limit(3).unionByName(spark.createDataFrame([(50, [], []), (51, [], [])], df.schema))
+    assert [tuple(r) for r in nearest(empty_vectors, empty_vectors.where("vec_id = 50"), 5).collect()] == [(50, 1, 51, 0)]

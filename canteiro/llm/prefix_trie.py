@@ -25,9 +25,10 @@ def prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     The 128-bit hash joins the hashes of all turns up to here, each made with its own
     depth, so equal beginnings have equal hashes and no turn needs the ones before it.
     """
+    # Both windows share one order, so that a conversation is sorted once.
     in_order = Window.partitionBy("conv").orderBy("turn", "role", "text")
     numbered = turns.withColumn("depth", F.row_number().over(in_order).cast("long"))
-    so_far = Window.partitionBy("conv").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     own = [F.bit_xor(F.xxhash64(F.lit(seed), "depth", "role", "text")).over(so_far).alias(f"hash{seed}") for seed in (1, 2)]
     none = F.lit(0).cast("long")
     top = conversations.select("conv", none.alias("depth"), none.alias("hash1"), none.alias("hash2"), none.alias("bytes"))

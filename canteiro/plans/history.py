@@ -7,11 +7,11 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canteiro.plans.base import BASE_NAMESPACE, BASE_TABLE, WORK_KEY, base_works
-from canteiro.plans.ingest import LOADED, RAW, REQUIRED_TABLES, ingest_archives
+from canteiro.plans.base import BASE_NAMESPACE, BASE_TABLE, WORK_KEY
+from canteiro.plans.ingest import LOADED, RAW, REQUIRED_TABLES, base_from_raw, ingest_archives
 from canteiro.plans.store import APPEND, REPLACE, TableStore, Write
 from canteiro.session import fresh_folder
-from canteiro.sources.csv import POSITION
+from canteiro.sources.csv import position_column
 from canteiro.sources.tables import ARCHIVES, read_table
 
 HISTORY_TABLE = "historico"
@@ -56,7 +56,8 @@ def load_changes(store: TableStore, table: str = "obras") -> DataFrame:
     loads = store.log().where(of_table).orderBy("seq").collect()
     if not loads:
         return store.spark.createDataFrame([], f"caminho string, {WORK_KEY} string, mudanca string")
-    changes = changes_between_versions([store.spark.read.parquet(r.path).drop(POSITION) for r in loads])
+    versions = [store.spark.read.parquet(r.path) for r in loads]
+    changes = changes_between_versions([v.drop(position_column(v)) for v in versions])
     names = [(number, json.loads(r.note)["caminho"]) for number, r in enumerate(loads)]
     names = store.spark.createDataFrame(names, "versao int, caminho string")
     return changes.join(F.broadcast(names), "versao").select("caminho", WORK_KEY, "mudanca")
@@ -64,8 +65,7 @@ def load_changes(store: TableStore, table: str = "obras") -> DataFrame:
 
 def refresh_base(store: TableStore, caminho: str) -> None:
     """Build the base table from the current raw tables, replace the stored one and note which it replaced."""
-    works, areas = (store.read(RAW, table) for table in REQUIRED_TABLES)
-    path = store.stage(base_works(works.drop(POSITION), areas, order=POSITION))
+    path = store.stage(base_from_raw(store))
     last = store.read(BASE_NAMESPACE, HISTORY_TABLE, HISTORY_SCHEMA).orderBy(F.desc("versao")).first()
     rows = store.spark.read.parquet(path).count()
     entry = (caminho, last.versao + 1, rows, last.caminho, last.linhas) if last else (caminho, 1, rows, None, None)

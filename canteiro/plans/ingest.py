@@ -12,6 +12,7 @@ parse errors never fall back.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Callable, Sequence
 
@@ -19,12 +20,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from canteiro.operators.relational import DEFAULT_CUTOFF
 from canteiro.plans.base import BASE_NAMESPACE, BASE_TABLE, base_works
 from canteiro.plans.store import MARK, REPLACE, TableStore, Write
 from canteiro.session import fresh_folder
 from canteiro.sources import archives as arch
-from canteiro.sources.csv import CORRUPT, MALFORMED, POSITION, dialects, header_fields, read_all_text
+from canteiro.sources.csv import (
+    FAULTY,
+    FOLDER,
+    NUMBER,
+    POSITION,
+    dialects,
+    position_column,
+    read_records,
+    table_columns,
+    unused,
+    value_column,
+)
 from canteiro.sources.members import land_members, valid_csv_members
+from canteiro.sources.records import PIECE_BYTES, header_fields
 from canteiro.sources.tables import ARCHIVES, read_table
 
 RAW = "raw"
@@ -42,15 +56,15 @@ class ArchiveRun:
     """The checked, landed and parsed members of a set of archives."""
 
     def __init__(self, store: TableStore, archives: DataFrame, budget: int = 0,
-                 prefix: str = arch.DIGIT_PREFIX):
+                 prefix: str = arch.DIGIT_PREFIX, piece_bytes: int = PIECE_BYTES):
         self.store = store
+        self.piece_bytes = piece_bytes
         self.spark = store.spark
         self.archives = archives
         self.budget = budget
         self.prefix = prefix
         self._listing = None
         self._members = None
-        self._stats = None
         self.landing = f"{store.root}/_landing/{id(self):x}"
 
     @property
@@ -70,87 +84,63 @@ class ArchiveRun:
         if self._members is None:
             members = valid_csv_members(self.archives, self.listing, self.checks)
             tasks = max(1, self.spark.sparkContext.defaultParallelism)
-            landed = land_members(members, self.landing, tasks)
+            landed = land_members(members, self.landing, tasks, self.piece_bytes)
             path = self.store.stage(landed)
             self._members = dialects(self.spark.read.parquet(path))
         return self._members
 
-    def member_groups(self) -> list[T.Row]:
+    def _dialect_groups(self, members: list[T.Row]) -> dict[tuple[str, tuple[str, ...]], list[T.Row]]:
+        """Landed members by delimiter and header fields: each group is one scan."""
+        groups: dict[tuple[str, tuple[str, ...]], list[T.Row]] = {}
+        for m in members:
+            fields = tuple(header_fields(m.cabecalho_linha, m.delimitador))
+            groups.setdefault((m.delimitador, fields), []).append(m)
+        return groups
+
+    def rows(self, table: str, columns: Sequence[str]) -> DataFrame:
+        """Records of every member of ``table``: caminho, posicao, FAULTY and the named columns (NULL where missing)."""
         # One row per landed member: metadata for planning the CSV scans.
-        return (
-            self.members.where(F.col("arquivo").isNotNull())
-            .select("caminho", "membro", "tabela", "arquivo", "delimitador", "cabecalho", "cabecalho_linha",
-                    "fim_crlf", "encoding", "colunas")
-            .collect()
-        )
-
-    def rows(self, table: str | None = None, positions: bool = True) -> DataFrame | None:
-        """Parsed records of the landed members (optionally of one table)."""
-        groups: dict[tuple[str, str], list[T.Row]] = {}
-        for m in self.member_groups():
-            if table is None or m.tabela == table:
-                groups.setdefault((m.delimitador, m.cabecalho, bool(m.fim_crlf)), []).append(m)
-        frames = []
-        for (delimiter, _, crlf), members in groups.items():
-            columns = header_fields(members[0].cabecalho_linha, delimiter)
+        landed = self.members.where(F.col("arquivo").isNotNull() & (F.col("tabela") == table)).collect()
+        out = self.spark.createDataFrame([], ", ".join(
+            ["caminho string", f"{POSITION} bigint", f"{FAULTY} boolean", *(f"`{c}` string" for c in columns)]
+        ))
+        for (delimiter, fields), members in self._dialect_groups(landed).items():
             owners = self.spark.createDataFrame(
-                [(m.arquivo.rsplit("/", 1)[-1], m.caminho, m.membro, m.tabela) for m in members],
-                "arquivo string, caminho string, membro string, tabela string",
+                [(m.arquivo.rsplit("/", 1)[-1], m.caminho) for m in members], f"{FOLDER} string, caminho string"
             )
-            paths = [m.arquivo for m in members]
-            scanned = read_all_text(self.spark, paths, delimiter, columns, crlf, positions)
-            # Landed file names are unique digests of (archive, member).
-            scanned = scanned.withColumn("arquivo", F.regexp_extract("__file", "[^/]+$", 0))
+            scanned = read_records(self.spark, [m.arquivo for m in members], delimiter, len(fields))
+            places = {name: value_column(i) for i, name in enumerate(fields)}
+            values = [(F.col(places[c]) if c in places else F.lit(None).cast("string")).alias(c) for c in columns]
             # One row per landed member: bounded by the member list.
-            frames.append(scanned.join(F.broadcast(owners), "arquivo"))
-        if not frames:
-            return None
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f, allowMissingColumns=True)
+            named = scanned.join(F.broadcast(owners), FOLDER)
+            out = out.unionByName(named.select("caminho", F.col(NUMBER).alias(POSITION), FAULTY, *values))
         return out
 
-    @property
-    def file_stats(self) -> DataFrame:
-        """Per member: data records and records whose field count is wrong."""
-        if self._stats is None:
-            rows = self.rows(positions=False)
-            schema = "caminho string, membro string, linhas long, ruins long"
-            if rows is None:
-                self._stats = self.spark.createDataFrame([], schema)
-            else:
-                stats = rows.groupBy("caminho", "membro").agg(
-                    F.count(F.lit(1)).alias("linhas"), F.count(F.when(F.col(MALFORMED), 1)).alias("ruins")
-                )
-                self._stats = self.spark.read.parquet(self.store.stage(stats))
-        return self._stats
-
     def stage_tables(self, members: list[T.Row]) -> dict[str, tuple[int, int, str | None]]:
         """Write the records of ``members`` once, ready to publish.
 
         One Spark job per CSV dialect and header writes every member of that
-        kind in parallel, one folder per member (partitioned by landed file),
-        with the header's columns and ``posicao`` only. Records with a wrong number
-        of fields go to a folder of their own. Returns by landed file path the number
+        kind in parallel, one folder per member (partitioned by landed member),
+        with the header's columns and the position only. Records with a wrong number
+        of fields go to a folder of their own. Returns by landed member the number
         of records, how many of them are faulty, and the folder of the sound ones.
         """
-        groups: dict[tuple, list[str]] = {}
-        for m in members:
-            columns = tuple(header_fields(m.cabecalho_linha, m.delimitador))
-            groups.setdefault((m.delimitador, columns, bool(m.fim_crlf)), []).append(m.arquivo)
         staged = {}
-        for (delimiter, columns, crlf), files in groups.items():
-            rows = read_all_text(self.spark, files, delimiter, list(columns), crlf)
-            parts = [F.regexp_extract("__file", "[^/]+$", 0).alias(MEMBER_PART), F.col(MALFORMED).cast("int").alias(FAULTY_PART)]
-            path = self.store.stage(rows.select(*columns, POSITION, *parts), partition_by=[MEMBER_PART, FAULTY_PART])
-            written = self.spark.read.schema(f"{POSITION} bigint, {MEMBER_PART} string, {FAULTY_PART} int").parquet(path)
-            counts = written.groupBy(MEMBER_PART, FAULTY_PART).count().collect()
-            found = {(r[MEMBER_PART], r[FAULTY_PART]): r["count"] for r in counts}
-            for file in files:
-                name = file.rsplit("/", 1)[-1]
+        for (delimiter, fields), group in self._dialect_groups(members).items():
+            names = table_columns(fields)
+            member_part, faulty_part = unused(MEMBER_PART, names), unused(FAULTY_PART, names)
+            rows = read_records(self.spark, [m.arquivo for m in group], delimiter, len(fields))
+            values = [value_column(i) for i in range(len(fields))]
+            named = rows.select(*values, NUMBER, FOLDER, F.col(FAULTY).cast("int")).toDF(*names, member_part, faulty_part)
+            path = self.store.stage(named, partition_by=[member_part, faulty_part])
+            written = self.spark.read.schema(f"`{names[-1]}` bigint, `{member_part}` string, `{faulty_part}` int").parquet(path)
+            counts = written.groupBy(member_part, faulty_part).count().collect()
+            found = {(member, faulty): count for member, faulty, count in counts}
+            for m in group:
+                name = m.arquivo.rsplit("/", 1)[-1]
                 sound, faulty = found.get((name, 0), 0), found.get((name, 1), 0)
-                folder = f"{path}/{MEMBER_PART}={name}/{FAULTY_PART}=0" if sound else None
-                staged[file] = sound + faulty, faulty, folder
+                folder = f"{path}/{member_part}={name}/{faulty_part}=0" if sound else None
+                staged[m.arquivo] = sound + faulty, faulty, folder
         return staged
 
     def archive_summary(self) -> list[dict]:
@@ -158,8 +148,7 @@ class ArchiveRun:
         checks = {r.caminho: r.motivo for r in self.checks.collect()}
         members: dict[str, list[dict]] = {}
         found = self.members.select(
-            "caminho", "membro", "tabela", "arquivo", "delimitador", "cabecalho_linha", "fim_crlf", "encoding",
-            "colunas", "erro"
+            "caminho", "membro", "tabela", "arquivo", "delimitador", "cabecalho_linha", "encoding", "colunas", "erro"
         ).collect()
         staged = self.stage_tables([m for m in found if m.arquivo is not None])
         for m in found:
@@ -250,9 +239,8 @@ def ingest_archives(store: TableStore, archives: DataFrame, budget: int = 0,
 
 def _empty_member_table(spark: SparkSession, member: dict) -> DataFrame:
     """The raw table of a member with a header and no records."""
-    columns = header_fields(member["cabecalho_linha"], member["delimitador"])
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
-                          + [T.StructField(POSITION, T.LongType())])
+    *names, position = table_columns(header_fields(member["cabecalho_linha"], member["delimitador"]))
+    schema = T.StructType([*(T.StructField(c, T.StringType()) for c in names), T.StructField(position, T.LongType())])
     return spark.createDataFrame([], schema)
 
 
@@ -312,13 +300,14 @@ def csv_dialect(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).members.select("caminho", "membro", "delimitador", "colunas", "cabecalho")
 
 
-def _load_members(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def _load_members(spark: SparkSession, folder: str, table: str, columns: Sequence[str]) -> DataFrame:
+    """Records of one table's members, without the archives that hold a faulty member of any table."""
     run = _run(spark, folder)
-    rows = run.rows(table)
-    bad = run.file_stats.where(F.col("ruins") > 0).select("caminho")
-    failed = run.members.where(F.col("erro").isNotNull()).select("caminho")
-    rejected = bad.unionByName(failed)
-    return rows.join(rejected, "caminho", "left_anti").drop("arquivo", "__file", CORRUPT, MALFORMED, "membro", "tabela")
+    members = run.members.collect()
+    staged = run.stage_tables([m for m in members if m.arquivo is not None])
+    rejected = {m.caminho for m in members if m.arquivo is None or staged[m.arquivo][1]}
+    rows = run.rows(table, columns)
+    return rows.where(~F.col("caminho").isin(*rejected)).select("caminho", POSITION, *columns)
 
 
 WORKS_MEMBER_COLUMNS = [
@@ -331,14 +320,12 @@ AREA_MEMBER_COLUMNS = ["obra_id", "categoria", "destinacao", "tipo_area", "tipo_
 
 def load_works_members(spark: SparkSession, folder: str) -> DataFrame:
     """Records of every valid archive's works CSV, all text, with file positions."""
-    rows = _load_members(spark, folder, "obras")
-    return rows.select("caminho", POSITION, *WORKS_MEMBER_COLUMNS)
+    return _load_members(spark, folder, "obras", WORKS_MEMBER_COLUMNS)
 
 
 def load_area_members(spark: SparkSession, folder: str) -> DataFrame:
     """Records of every valid archive's areas CSV, all text, with file positions."""
-    rows = _load_members(spark, folder, "areas")
-    return rows.select("caminho", POSITION, *AREA_MEMBER_COLUMNS)
+    return _load_members(spark, folder, "areas", AREA_MEMBER_COLUMNS)
 
 
 def _ingested(spark: SparkSession, folder: str) -> tuple[TableStore, list[dict]]:
@@ -368,11 +355,15 @@ def raw_tables_available(spark: SparkSession, folder: str,
     return spark.createDataFrame(rows, "table_name string, disponivel boolean, caminho string")
 
 
+def base_from_raw(store: TableStore, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """The base table as the current raw tables give it."""
+    works, areas = (store.read(RAW, table) for table in REQUIRED_TABLES)
+    return base_works(works.drop(position_column(works)), areas, cutoff, order=position_column(areas))
+
+
 def base_from_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The base table built from the raw tables the archive loads published."""
     store, _ = _ingested(spark, folder)
-    works = store.read(RAW, "obras").drop(POSITION)
-    areas = store.read(RAW, "areas")
-    base = base_works(works, areas, order=POSITION)
+    base = base_from_raw(store)
     store.commit("build_base", [Write(BASE_NAMESPACE, BASE_TABLE, base)])
     return store.read(BASE_NAMESPACE, BASE_TABLE)

@@ -1,39 +1,19 @@
-"""CSV dialect of landed members, and the all-text scan that keeps file order."""
+"""Headers of landed CSV members, and the all-text scan of their numbered records."""
 
 from __future__ import annotations
 
-import csv
-import io
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Delimiters tried, in order of preference on a tie.
-DELIMITERS = (";", ",", "\t", "|")
+from canteiro.sources.records import header_fields
 
 POSITION = "posicao"
-CORRUPT = "__corrupt"
-MALFORMED = "__malformado"
-
-
-def delimiter_of(header: Column) -> Column:
-    """The delimiter that occurs most often in a header line; ties go to the
-    earlier one in ``DELIMITERS``."""
-    counts = [F.length(header) - F.length(F.replace(header, F.lit(d), F.lit(""))) for d in DELIMITERS]
-    best = F.lit(DELIMITERS[0])
-    best_count = counts[0]
-    for d, c in zip(DELIMITERS[1:], counts[1:]):
-        best = F.when(c > best_count, F.lit(d)).otherwise(best)
-        best_count = F.greatest(best_count, c)
-    return best
-
-
-def header_fields(header: str, delimiter: str) -> list[str]:
-    """Field names of a header line split by ``delimiter`` with ``"`` quoting."""
-    return next(csv.reader(io.StringIO(header), delimiter=delimiter, quotechar='"'), [])
+# Columns of the scan. Values have numbered names, as a header may hold any text.
+FOLDER, NUMBER, FAULTY, CORRUPT = "_folder", "_number", "_faulty", "_corrupt"
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
@@ -45,16 +25,15 @@ def _header_fields_column(headers: pd.Series, delimiters: pd.Series) -> pd.Serie
 
 
 def dialects(members: DataFrame) -> DataFrame:
-    """Delimiter, field count and field names of each landed member's header.
+    """Field count and field names of each landed member's header.
 
     A member without a header, or with a column name twice, is marked as faulty.
     """
-    with_sep = members.withColumn("delimitador", delimiter_of(F.col("cabecalho_linha")))
-    parsed = with_sep.withColumn("__campos", _header_fields_column("cabecalho_linha", "delimitador"))
-    # Spark compares column names without case.
-    names = F.array_distinct(F.transform("__campos", F.lower))
-    fault = F.when(F.size("__campos") == 0, "csv: no header").when(
-        F.size(names) < F.size("__campos"), "csv: a column name is repeated"
+    parsed = members.withColumn("__campos", _header_fields_column("cabecalho_linha", "delimitador"))
+    # Spark compares column names without case; unnamed fields are named by their place.
+    names = F.filter(F.transform("__campos", F.lower), lambda n: n != "")
+    fault = F.when(F.coalesce(F.size("__campos"), F.lit(0)) <= 0, "csv: no header").when(
+        F.size(F.array_distinct(names)) < F.size(names), "csv: a column name is repeated"
     )
     parsed = parsed.withColumn("erro", F.coalesce("erro", fault))
     return parsed.withColumn("arquivo", F.when(F.col("erro").isNull(), F.col("arquivo"))).select(
@@ -64,64 +43,59 @@ def dialects(members: DataFrame) -> DataFrame:
     ).drop("__campos")
 
 
-def _without_record_end(last: Column) -> Column:
-    """The last field without the CR that ended its record; empty gives NULL."""
-    return F.nullif(F.regexp_replace(last, "\r$", ""), F.lit(""))
+def unused(name: str, taken: Sequence[str]) -> str:
+    """``name``, or ``name_1``, ``name_2`` and so on where the name is taken, ignoring case."""
+    lower = {t.lower() for t in taken}
+    numbered = (f"{name}_{i}" if i else name for i in range(len(lower) + 1))
+    return next(n for n in numbered if n.lower() not in lower)
 
 
-def read_all_text(spark: SparkSession, paths: Sequence[str], delimiter: str,
-                  columns: Sequence[str], crlf: bool = False, positions: bool = True) -> DataFrame:
-    """Rows of landed UTF-8 CSV files sharing one delimiter and header.
+def table_columns(header: Sequence[str]) -> list[str]:
+    """Column names of the raw table with this header: its fields, then the load position.
+
+    An unnamed field is named by its place. The position gets a number where the header
+    has its name already, so it is always the last column.
+    """
+    names: list[str] = []
+    for place, field in enumerate(header, 1):
+        names.append(field or unused(f"coluna_{place}", [*header, *names]))
+    return [*names, unused(POSITION, names)]
+
 
-    Every value is text; empty fields are NULL; quoted fields may hold
-    delimiters, doubled quotes and line breaks, so files are read whole
-    (``multiLine``), one task per file. ``__file`` names the source file and
-    ``posicao`` is the record's 1-based number after the header, taken from
-    the order the single task reads the file in (numbering needs a second
-    pass over the files; ``positions=False`` skips it). A record whose field count
-    differs from the header leaves its raw text in ``__corrupt``.
+def position_column(table: DataFrame) -> str:
+    """The column of a raw table that holds the load position."""
+    return table.columns[-1]
 
-    With ``crlf`` (files whose lines end in CR LF) records are split at LF
-    only, so a CR LF inside a quoted value is kept as written; the CR that
-    ends each record is then removed from the last field.
+
+def value_column(place: int) -> str:
+    """Name in the scan of the value at ``place`` (from 0) of each record."""
+    return f"_value{place}"
+
+
+def read_records(spark: SparkSession, folders: Sequence[str], delimiter: str, fields: int) -> DataFrame:
+    """Records of landed members that share a delimiter and number of fields.
+
+    Every value is text and kept as written; empty fields are NULL. Each member is a
+    folder of pieces, and each piece is read by one task, as quoted values may hold line
+    breaks. Gives the member's folder name, the record's number in the member,
+    whether its field count is wrong, and its values under numbered names.
     """
-    schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in columns] + [T.StructField(CORRUPT, T.StringType())]
-    )
-    reader = spark.read.schema(schema)
-    if crlf:
-        reader = reader.option("lineSep", "\n")
+    values = [value_column(i) for i in range(fields)]
+    schema = T.StructType([T.StructField(NUMBER, T.LongType()), *(T.StructField(v, T.StringType()) for v in values),
+                           T.StructField(CORRUPT, T.StringType())])
     rows = (
-        reader
-        .option("header", True)
+        spark.read.schema(schema)
         .option("sep", delimiter)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(list(paths))
-        .withColumn("__file", F.col("_metadata.file_path"))
-        # Blank lines are no records; the reader itself skips only those without a CR.
-        .where(~(F.col(CORRUPT).isNotNull() & F.coalesce(F.col(columns[0]), F.lit("")).isin("", "\r")
-                 & F.col(CORRUPT).rlike(r"\A\s*\z")))
-        .withColumn(columns[-1], _without_record_end(F.col(columns[-1])) if crlf else F.col(columns[-1]))
-        # The reader refuses plans that read only the corrupt-record column,
-        # so the flag also reads the first field.
-        .withColumn(
-            MALFORMED,
-            F.col(CORRUPT).isNotNull() & (F.length(F.coalesce(F.col(columns[0]), F.lit(""))) >= 0),
-        )
-    )
-    if not positions:
-        return rows
-    rows = rows.withColumn("__row_id", F.monotonically_increasing_id())
-    first = rows.groupBy("__file").agg(F.min("__row_id").alias("__first"))
-    # One row per file: the offsets are as small as the list of files.
-    numbered = rows.join(F.broadcast(first), "__file")
-    return numbered.withColumn(POSITION, (F.col("__row_id") - F.col("__first") + 1).cast("long")).drop(
-        "__row_id", "__first"
+        .csv(list(folders))
     )
+    folder = F.regexp_extract(F.col("_metadata.file_path"), "([^/]+)/[^/]+$", 1)
+    return rows.select(folder.alias(FOLDER), NUMBER, F.col(CORRUPT).isNotNull().alias(FAULTY), *values)

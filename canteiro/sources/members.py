@@ -3,8 +3,8 @@
 Members unpack in parallel, one task per group of members, in fixed-size
 chunks: a member is never held whole in memory and never split. Each member
 is checked against its declared size and checksum, its encoding is decided
-from all of its bytes, and its text is landed as UTF-8 (byte-order mark
-dropped, nothing else changed) where Spark's CSV reader can reach it.
+from all of its bytes, and its text is landed as UTF-8 where Spark's CSV reader can
+reach it: in pieces that end with a record, so that many tasks can read one member.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from canteiro.sources.archives import open_archive
+from canteiro.sources.records import PIECE_BYTES, EndlessRecord, PieceWriter
 
 CHUNK_BYTES = 8 * 1024 * 1024
 
@@ -44,7 +45,7 @@ MEMBER_SCHEMA = T.StructType(
         T.StructField("caracteres", T.LongType()),
         T.StructField("linhas_fisicas", T.LongType()),
         T.StructField("cabecalho_linha", T.StringType()),
-        T.StructField("fim_crlf", T.BooleanType()),
+        T.StructField("delimitador", T.StringType()),
         T.StructField("arquivo", T.StringType()),
         T.StructField("erro", T.StringType()),
     ]
@@ -95,20 +96,14 @@ def _scan(open_member) -> dict:
     return {"size": size, "crc": crc, "head": head, "valid_utf8": valid, "has_c1": has_c1}
 
 
-def _decode_to(open_member, encoding: str, sink) -> tuple[int, int, str, bool]:
-    """Decode and write UTF-8 text.
-
-    Returns code points, CRLF pairs, the header line and whether that line
-    ends with a carriage return (CRLF line ends).
-    """
+def _decode_to(open_member, encoding: str, writer: PieceWriter) -> tuple[int, int]:
+    """Decode the text and write its records; returns code points and CRLF pairs."""
     codec = {"utf-8": "utf-8-sig", "utf-16": "utf-16"}.get(encoding, encoding)
     errors = "replace" if encoding == "cp1252" else "strict"
     decoder = codecs.getincrementaldecoder(codec)(errors)
-    chars, crlf, pending_cr = 0, 0, False
-    header_parts: list[str] = []
-    header_done, header_crlf = False, False
+    chars, crlf, pending_cr, final = 0, 0, False, False
     with open_member() as raw:
-        while True:
+        while not final:
             chunk = raw.read(CHUNK_BYTES)
             final = not chunk
             text = decoder.decode(chunk, final=final)
@@ -116,24 +111,17 @@ def _decode_to(open_member, encoding: str, sink) -> tuple[int, int, str, bool]:
                 chars += len(text)
                 crlf += text.count("\r\n") + (1 if pending_cr and text.startswith("\n") else 0)
                 pending_cr = text.endswith("\r")
-                if not header_done:
-                    cut = min((i for i in (text.find("\r"), text.find("\n")) if i >= 0), default=-1)
-                    header_parts.append(text if cut < 0 else text[:cut])
-                    header_done = cut >= 0
-                    header_crlf = header_done and text[cut] == "\r"
-                sink.write(text.encode("utf-8"))
-            if final:
-                break
-    return chars, crlf, "".join(header_parts), header_crlf
+            writer.write(text, final)
+    return chars, crlf
 
 
-def land_members(members: DataFrame, landing: str, tasks: int | None = None) -> DataFrame:
+def land_members(members: DataFrame, landing: str, tasks: int | None = None, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Unpack, check, decode and land each member (``MEMBER_SCHEMA``).
 
     ``members`` holds caminho, conteudo (the archive bytes, or NULL for a
     landed file at caminho), membro, tamanho
-    and tabela. Landed files go under ``landing``, a folder every executor and
-    the CSV reader can reach; the job that lands them removes them.
+    and tabela. Each member gets a folder of pieces under ``landing``, which every
+    executor and the CSV reader can reach; the job that lands them removes them.
     """
     from pyarrow import fs as pafs
 
@@ -155,7 +143,8 @@ def land_members(members: DataFrame, landing: str, tasks: int | None = None) ->
                     return archive.open(info, "r")
 
                 name = hashlib.sha1(f"{caminho}\0{membro}".encode()).hexdigest()
-                target = f"{root.rstrip('/')}/{name}.csv"
+                # Pieces of an earlier try of this task are written again, with the same names.
+                target = f"{root.rstrip('/')}/{name}"
                 error = None
                 try:
                     scan = _scan(opener)
@@ -163,21 +152,31 @@ def land_members(members: DataFrame, landing: str, tasks: int | None = None) ->
                     error = None if confere else "extract: size or checksum differs from the directory"
                 except UNREADABLE as exc:
                     scan, confere, error = None, False, f"extract: {exc}"
-                encoding = chars = crlf = header = header_crlf = None
+                encoding = chars = crlf = header = delimiter = None
                 com_bom = None
                 if scan is not None:
                     encoding = encoding_of(scan["head"], scan["valid_utf8"], scan["has_c1"])
                     com_bom = scan["head"][:2] in UTF16_MARKS or scan["head"][:3] == UTF8_MARK
                 if error is None:
+                    filesystem.create_dir(target, recursive=True)
+
+                    def open_piece(number: int, target=target):
+                        return filesystem.open_output_stream(f"{target}/part-{number:05d}.csv")
+
+                    writer = PieceWriter(open_piece, piece_bytes)
                     try:
-                        with filesystem.open_output_stream(target) as sink:
-                            chars, crlf, header, header_crlf = _decode_to(opener, encoding, sink)
+                        chars, crlf = _decode_to(opener, encoding, writer)
+                        header, delimiter = writer.header, writer.cutter.delimiter
+                    except EndlessRecord as exc:
+                        error = f"csv: {exc}"
                     except (UnicodeDecodeError, *UNREADABLE) as exc:
                         error = f"decode: {exc}"
+                    finally:
+                        writer.close()
                 out.append((
                     caminho, membro, tabela, int(declarado),
                     None if scan is None else scan["size"], confere, encoding, com_bom,
-                    chars, crlf, header, header_crlf, target if error is None else None, error,
+                    chars, crlf, header, delimiter, target if error is None else None, error,
                 ))
             yield pd.DataFrame(out, columns=MEMBER_SCHEMA.fieldNames())
 

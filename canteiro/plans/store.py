@@ -131,6 +131,13 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def read_since(self, namespace: str, table: str, seq: int, schema: T.StructType, besides: str) -> DataFrame:
+        """What the current table took in after commit ``seq``, without the commits whose note is ``besides``."""
+        current = self.current_paths(namespace).get((namespace, table), {}).values()
+        newer = {r.path for r in self._log_rows() if r.seq > seq and r.note != besides}
+        paths = [path for path in current if path in newer]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def marks(self, job: str) -> DataFrame:
         """Progress marks a job recorded with its commits."""
         return self.log().where((F.col("job") == job) & (F.col("mode") == MARK))

@@ -79,7 +79,7 @@ def _stream_job(
         if label in committed_batches(store, job, run):
             return  # replayed after a stop: its results are already committed
         lote = batch.first()["lote"]  # One file, and so one batch of the work list.
-        batch_keys = still_open(store, batch.select("cnpj"), mode, lote)
+        batch_keys = still_open(store, job, run, batch.select("cnpj"), mode, lote)
         commit_batch(store, job, run, label, lote, batch_keys, service, max_attempts, mode, interrupt)
         if interrupt:
             interrupt("after_commit", label)

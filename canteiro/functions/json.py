@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 
 from canteiro.functions.util import as_column
 
+# Put behind a body to tell whether the parser came to its end.
+END_OF_BODY = "the body ends here"
+
 
 def parse_body(col: Column | str) -> Column:
     """Variant of a body text; SQL NULL when it is not one complete JSON value.
@@ -17,10 +20,12 @@ def parse_body(col: Column | str) -> Column:
     A JSON ``null`` body gives a variant null, not SQL NULL. With
     ``spark.sql.variant.allowDuplicateKeys`` set, the last repeated key wins.
     """
-    # The parser stops after the first value; as the only entry of a list, a value with text behind it fails.
-    alone = F.try_parse_json(F.concat(F.lit("["), as_column(col), F.lit("\n]")))
-    second = F.try_variant_get(alone, "$[1]", "variant")
-    return F.when(second.isNull(), F.try_variant_get(alone, "$[0]", "variant"))
+    # The parser stops after the first value and ignores what follows. So the body is read as
+    # the first entry of a list: it is one whole value only if the mark is the second entry.
+    text = as_column(col)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f'\n,"{END_OF_BODY}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == END_OF_BODY) & ~text.contains(f'"{END_OF_BODY}"')
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def variant_type(v: Column) -> Column:

@@ -9,23 +9,17 @@ an optional ``Retry-After`` header and a body. The policy:
   and ``erro`` once the attempts run out;
 * any other status: ``erro``, stop.
 
-Two services share this policy. ``RecordedService`` treats a table of
-recorded answers as the service and settles every id with one join and one
-aggregation, with no per-id Python. ``CallingService`` calls a user function
-from inside Spark tasks, a bounded number of ids per task.
+``RecordedService`` treats a table of recorded answers as the service and settles
+every id with one join and one aggregation, with no per-id Python. A service that is
+called (``canteiro.operators.calls``) follows the same policy.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import random
-import re
-import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,35 +69,6 @@ def attempt_outcome(http_status: Column | str, body: Column | str) -> Column:
     )
 
 
-def _no_number(text: str) -> None:
-    raise ValueError(f"{text} is not JSON")
-
-
-def outcome_for(http_status: int | None, body: str | None) -> str:
-    """The same policy for one answer, for services called from Python."""
-    if http_status is None:
-        return RETRY
-    if http_status == 200:
-        try:
-            payload = json.loads(body, parse_constant=_no_number) if body is not None else None
-        except ValueError:
-            return RETRY
-        return OK if isinstance(payload, dict) else RETRY
-    if http_status == 404:
-        return NOT_FOUND
-    if http_status in RETRYABLE_STATUSES:
-        return RETRY
-    return ERROR
-
-
-def pause_before_next(attempt: int, retry_after: str | None, jitter: float) -> float:
-    """Seconds between ``attempt`` and the one after it."""
-    if re.fullmatch("[0-9]+", retry_after or ""):
-        return min(RETRY_AFTER_CAP_S, int(retry_after))
-    steps_left = attempt <= len(BACKOFF_STEPS_S)
-    return BACKOFF_STEPS_S[attempt - 1] + jitter if steps_left else BACKOFF_CAP_S
-
-
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -220,56 +185,3 @@ class RecordedService:
             F.coalesce("aleatorias", F.lit(0)).cast("int").alias("aleatorias"),
             F.coalesce("espera_s", F.lit(0.0)).alias("espera_s"),
         )
-
-
-@dataclass
-class CallingService:
-    """Calls ``fetch(cnpj, attempt) -> (http_status, retry_after, body)`` from tasks.
-
-    ``fetch`` raises ``TimeoutError`` or ``ConnectionError`` for a timeout.
-    Keys are spread over ``workers`` partitions, which caps the number of
-    concurrent callers; each task handles its keys one at a time and sleeps
-    between attempts as the policy says. Results are meant to be written
-    once and read back, since re-running the plan would call again.
-    """
-
-    fetch: Callable[[str, int], tuple[int | None, str | None, str | None]]
-    workers: int = 10
-    sleep: Callable[[float], None] = time.sleep
-    clock: Callable[[], dt.datetime] = field(default=_now)
-    seed: int | None = None
-
-    def settle(self, keys: DataFrame, max_attempts: int) -> DataFrame:
-        if max_attempts < 1:
-            raise ValueError("max_attempts must be at least 1")
-        if self.workers < 1:
-            raise ValueError("workers must be at least 1")
-        fetch, sleep, clock, seed = self.fetch, self.sleep, self.clock, self.seed
-
-        def settle_partition(batches):
-            rng = random.Random(seed)
-            for pdf in batches:
-                out = []
-                for cnpj in pdf["cnpj"]:
-                    status_out, http, body_out = ERROR, None, None
-                    attempts = 0
-                    for attempt in range(1, max_attempts + 1):
-                        attempts = attempt
-                        try:
-                            http, retry_after, body = fetch(cnpj, attempt)
-                        except (TimeoutError, ConnectionError):
-                            http, retry_after, body = None, None, None
-                        outcome = outcome_for(http, body)
-                        if outcome != RETRY:
-                            status_out = outcome
-                            body_out = body if outcome == OK else None
-                            break
-                        if attempt < max_attempts:
-                            sleep(pause_before_next(attempt, retry_after, rng.uniform(0, JITTER_S)))
-                    out.append((cnpj, status_out, attempts, http, body_out, clock()))
-                yield pd.DataFrame(out, columns=RESULT_SCHEMA.fieldNames()).astype(
-                    {"tentativas": "int32", "ultimo_http": "Int32"}
-                )
-
-        spread = keys.select("cnpj").distinct().repartition(self.workers, "cnpj")
-        return spread.mapInPandas(settle_partition, RESULT_SCHEMA)

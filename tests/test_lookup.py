@@ -1,18 +1,19 @@
 """Lookup policy: outcomes per answer, settling ids, back-off and calling a service."""
 
 import datetime as dt
+import sys
+from contextlib import contextmanager, nullcontext
 
 import pytest
+from pyspark import cloudpickle
 
-from canteiro.operators.lookup import (
-    CallingService,
-    RecordedService,
-    attempt_outcome,
-    outcome_for,
-    pause_before_next,
-)
+from canteiro.operators.calls import CallingService, SimulatedClock, outcome_for, pause_before_next, request_log
+from canteiro.operators.lookup import RecordedService, attempt_outcome
 from canteiro.sources.tables import accept_repeated_keys
 
+# The scripted clients below run inside Spark tasks, which cannot import this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ANSWERS = "cnpj string, tentativa int, http_status int, retry_after string, corpo string, recebido_em timestamp"
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
 
@@ -115,20 +116,90 @@ def test_calling_service_calls_each_key_until_settled(spark):
             raise TimeoutError
         return answer
 
-    service = CallingService(fetch, workers=2, sleep=lambda s: None, clock=lambda: T0)
+    service = CallingService(lambda: nullcontext(fetch), workers=2, clock=SimulatedClock(T0))
     keys = spark.createDataFrame([(k,) for k in script] + [("1",)], "cnpj string")
     got = {r.cnpj: r for r in service.settle(keys, 3).collect()}
     assert (got["1"].status_consulta, got["1"].tentativas, got["1"].ultimo_http) == ("ok", 2, 200)
     assert (got["2"].status_consulta, got["2"].tentativas) == ("nao_encontrado", 1)
     assert (got["3"].status_consulta, got["3"].tentativas, got["3"].ultimo_http) == ("erro", 3, None)
     assert (got["4"].status_consulta, got["4"].tentativas, got["4"].ultimo_http) == ("erro", 2, 418)
-    assert all(r.data_consulta == T0 for r in got.values())
+    assert all(r.data_consulta >= T0 for r in got.values()) and got["2"].data_consulta < got["3"].data_consulta
 
 
 def test_recorded_and_called_services_judge_bodies_alike(spark):
     # Made-up bodies: whole objects, then texts that are no single JSON object.
-    bodies = ['{"a": 1}', '{"a": 1, "a": 2}', " {} ", '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": NaN}', "[1]", "null", "1, 2", "", '{"a"']
+    def nested(depth):
+        return '{"a":' + "[" * (depth - 1) + "]" * (depth - 1) + "}"
+
+    good = ['{"a": 1}', '{"a": 1, "a": 2}', " {} ", '{"a": "}] [{"}', nested(999), '{"a": "' + "[" * 1200 + '"}']
+    bad = [
+        '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": NaN}', "[1]", "null", "1, 2", "", '{"a"', '{"a":1}]', '{"a":1}] x', '{"a":1}}',
+        '{"a":1},2', '{"a":1},"the body ends here"]', nested(1000), nested(1200), nested(100_000),
+    ]
     accept_repeated_keys(spark)
-    rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "i int, s int, b string")
+    rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(good + bad)], "i int, s int, b string")
     recorded = [r[0] for r in rows.orderBy("i").select(attempt_outcome("s", "b")).collect()]
-    assert recorded == [outcome_for(200, b) for b in bodies] == ["ok"] * 3 + ["retry"] * 8
+    called = [outcome_for(200, b) for b in good + bad]
+    assert recorded == called == ["ok"] * len(good) + ["retry"] * len(bad)
+
+
+def test_one_client_for_each_task_is_closed_even_after_an_error(spark, tmp_path):
+    def connect(fail=False):
+        @contextmanager
+        def client():
+            log = tmp_path / f"{id(object())}-{dt.datetime.now().timestamp()}"
+            log.write_text("open")
+
+            def fetch(cnpj, attempt):
+                if fail:
+                    raise RuntimeError("the client broke")
+                log.write_text(log.read_text() + " asked")
+                return 404, None, None
+
+            try:
+                yield fetch
+            finally:
+                log.write_text(log.read_text() + " closed")
+
+        return client
+
+    keys = spark.range(40).selectExpr("string(id) cnpj")
+    assert len(CallingService(connect(), workers=3).settle(keys, 3).collect()) == 40
+    logs = [p.read_text().split() for p in tmp_path.iterdir()]
+    assert len(logs) == 3 and sum(log.count("asked") for log in logs) == 40
+    assert all(log[0] == "open" and log[-1] == "closed" for log in logs)
+    with pytest.raises(Exception, match="the client broke"):
+        CallingService(connect(fail=True), workers=3).settle(keys, 3).collect()
+    assert all(p.read_text().endswith("closed") for p in tmp_path.iterdir())
+
+
+def test_a_waiting_id_lets_others_go_on(spark):
+    def fetch(cnpj, attempt):
+        return (503, "60", None) if cnpj == "0" else (404, None, None)
+
+    service = CallingService(lambda: nullcontext(fetch), workers=1, clock=SimulatedClock(T0))
+    got = {r.cnpj: r for r in service.settle(spark.range(30).selectExpr("string(id) cnpj"), 3).collect()}
+    assert got["0"].data_consulta == T0 + dt.timedelta(seconds=120)
+    assert all(r.data_consulta == T0 for cnpj, r in got.items() if cnpj != "0")
+
+
+def test_batches_are_paced_over_all_tasks(spark):
+    def fetch(cnpj, attempt):
+        return (404, None, None) if int(cnpj) % 3 else (500, "2" if int(cnpj) % 2 else None, None)
+
+    service = CallingService(lambda: nullcontext(fetch), 4, SimulatedClock(T0), batch_size=7, pause_s=0.5)
+    log = request_log(service.settle(spark.range(50).selectExpr("string(id) cnpj"), 3)).collect()
+    lotes = {}
+    for r in log:
+        lotes.setdefault(r.lote, []).append(r)
+    assert sorted(lotes) == list(range(1, 9))
+    assert [len({r.cnpj for r in lotes[i]}) for i in range(1, 9)] == [7] * 7 + [1]
+    for i in range(2, 9):
+        assert min(r.pedido_em for r in lotes[i]) >= max(r.pedido_em for r in lotes[i - 1]) + dt.timedelta(seconds=0.5)
+    sent = {(r.cnpj, r.tentativa): r.pedido_em for r in log}
+    assert len(sent) == len(log) == 33 + 17 * 3
+    for cnpj in range(0, 50, 3):
+        for attempt in (1, 2):
+            wait = sent[str(cnpj), attempt + 1] - sent[str(cnpj), attempt]
+            assert wait >= dt.timedelta(seconds=2 if cnpj % 2 else 2 ** (attempt - 1))
+    assert service.settle(spark.createDataFrame([], "cnpj string"), 3).count() == 0

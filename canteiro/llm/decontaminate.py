@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from canteiro.llm.tables import sent_once, unused_name
+from canteiro.llm.tables import send_small_batches, sent_once, unused_name
 from canteiro.llm.words import WORD, words
 from canteiro.sources.tables import read_table
 
@@ -175,6 +175,7 @@ def find_benchmark_passages(
     into automata of bounded size, and the rows stream past each of them in turn.
     """
     df = df.drop(*ADDED)
+    send_small_batches(df.sparkSession)
     out = df.select(
         "*", F.lit(0).cast("long").alias("n_words"), F.array().cast(SPANS).alias("passages"), F.array().cast("array<string>").alias("items")
     )

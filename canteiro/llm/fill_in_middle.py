@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from canteiro.llm.tables import unused_name
+from canteiro.llm.tables import send_small_batches, unused_name
 from canteiro.sources.tables import read_table
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
@@ -126,6 +126,7 @@ def fill_in_middle(
     drawn alike. Empty and null texts, and texts that hold one of the marks, stay
     ``plain`` with null lengths. A null key is drawn like an empty one.
     """
+    send_small_batches(df.sparkSession)
     added = ("form", "output", "n_units", "prefix_chars", "middle_chars")
     rows = df.select(*(F.col(f"`{c}`") for c in df.columns if c.lower() not in added or c in (key, text)))
     drawn, cut = unused_name(rows, "drawn"), unused_name(rows, "cut")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from canteiro.llm.tables import sent_once, unused_name
+from canteiro.llm.tables import send_small_batches, sent_once, unused_name
 from canteiro.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -23,7 +23,7 @@ STRETCH = 512
 # labelled texts that the models had not learnt from, it changed one label: "de" for English-like text.
 CLEAR_SCORE = 0.3
 CLEAR_LETTERS = 200
-SYMBOLS_AT_ONCE = 4_000_000
+SYMBOLS_AT_ONCE = 2_000_000
 
 
 def automaton(symbols: Sequence[int], width: int) -> np.ndarray:
@@ -179,6 +179,7 @@ def identify_languages(df: DataFrame, models: LanguageModels, text: str = "text"
     Columns of these names are replaced. Whole texts are read.
     """
     df = df.drop("lang_pred", "score")
+    send_small_batches(df.sparkSession)
     received = sent_once(df.sparkSession, models)
     schema = T.StructType(
         [T.StructField(f.name, f.dataType) for f in df.schema]

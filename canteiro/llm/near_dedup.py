@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteiro.llm.bag_minhash import bags, signatures
-from canteiro.llm.tables import batches_up_to, unused_name
+from canteiro.llm.tables import send_small_batches, unused_name
 from canteiro.llm.words import mixed_bits, shingle_hashes, word_hashes
 from canteiro.operators.components import connected_components
 from canteiro.sources.tables import read_table, stored
@@ -24,8 +24,6 @@ LEAST_YIELD = 0.01
 # Size of the table that tells common shingles from rare ones, one byte each.
 SLOTS = 1 << 20
 CHARS_AT_ONCE = 1_000_000
-# A pair of texts brings both bags, so unbounded batches of pairs would fill the memory beside the heap.
-BATCH_BYTES = "8m"
 
 
 def groups_of(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
@@ -205,11 +203,11 @@ def near_copy_classes(df: DataFrame, key: str = "doc_id", text: str = "text", le
     """
     key_type = df.schema[key].dataType.simpleString()
     rows = df.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    with batches_up_to(df.sparkSession, BATCH_BYTES):
-        signed = stored(rows.mapInArrow(sign, f"key {key_type}, node binary, bands array<bigint>"), "signatures")
-        worded = signed.where("node IS NOT NULL").groupBy("node")
-        nodes = stored(worded.agg(F.min("key").alias("key"), F.first("bands").alias("bands")), "texts")
-        links = stored(similar_texts(nodes, rows, least), "links")
+    send_small_batches(df.sparkSession)
+    signed = stored(rows.mapInArrow(sign, f"key {key_type}, node binary, bands array<bigint>"), "signatures")
+    worded = signed.where("node IS NOT NULL").groupBy("node")
+    nodes = stored(worded.agg(F.min("key").alias("key"), F.first("bands").alias("bands")), "texts")
+    links = stored(similar_texts(nodes, rows, least), "links")
 
     roots = connected_components(links, "node", "hub")
     rooted = nodes.select("node", "key").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_BYTES = "8m"
+
 
 def unused_name(df: DataFrame, wish: str) -> str:
     """``wish``, or the first variant of it that no column of ``df`` uses."""
@@ -28,13 +29,9 @@ def sent_once(spark: SparkSession, value: Any) -> Callable[[], Any]:
     return lambda: pickle.loads(shared.value)
 
 
-@contextmanager
-def batches_up_to(spark: SparkSession, size: str) -> Iterator[None]:
-    """Bound the bytes that a Python worker is sent at once, for the jobs that run meanwhile."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, size)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def send_small_batches(spark: SparkSession) -> None:
+    """Bound the bytes that a Python worker is sent at once, for this session.
+
+    A batch is held several times, in the JVM and in the worker, in memory beside the heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)

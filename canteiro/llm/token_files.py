@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canteiro.llm.tables import send_small_batches
 from canteiro.llm.words import encoded, mixed_bits
 from canteiro.session import fresh_folder
 from canteiro.sources.tables import read_table
@@ -186,6 +187,7 @@ def write_token_shards(
     key come first and are found by reading, not by key. A task that runs again writes
     new files, and the manifest names only those of the tasks that ended well.
     """
+    send_small_batches(df.sparkSession)
     rows = df.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").alias("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

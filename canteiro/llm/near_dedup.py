@@ -110,39 +110,50 @@ def rarest(batches: Iterator[pa.RecordBatch], commonness: np.ndarray, least: flo
             members = mixed_bits(owner + mixed_bits(copy.astype(np.uint64)))
             kept = size - math.ceil(least * size - 1e-9) + 1
             first = np.lexsort((members, commonness[owner % SLOTS]))[:kept]
+            # A similar bag of the same size or larger shares one of fewer members still.
+            indexed = size - math.ceil(2 * least / (1 + least) * size - 1e-9) + 1
             columns = [
                 pa.array([node.as_py()] * len(first), pa.binary()),
                 pa.array(members[first].view(np.int64)),
                 pa.array(np.arange(len(first))),
                 pa.array(np.full(len(first), size)),
+                pa.array(np.arange(len(first)) < indexed),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["node", "member", "place", "size"])
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "member", "place", "size", "indexed"])
 
 
 def rare_shingle_pairs(bags_left: DataFrame, roots: DataFrame, least: float) -> DataFrame:
     """All pairs of bags from different classes that may reach similarity ``least``: ``node``, ``hub``.
 
     With the members of all bags in one order, rare ones first, two similar bags share a
-    member near the front of both. Passages that very many texts have in common come last
-    and bring no pairs. ``roots`` names the class that a bag already belongs to.
+    member near the front of both: at ``least`` 0.8 within the first ninth of the smaller
+    bag and the first fifth of the larger. So a passage that very many texts have in common
+    brings pairs only where it fills eight ninths of a text. ``roots`` names the class that
+    a bag already belongs to.
     """
     slots = bags_left.mapInArrow(tally, "slot bigint, bags bigint").groupBy("slot").agg(F.sum("bags").alias("bags")).toArrow()
     commonness = np.zeros(SLOTS, np.uint8)
     commonness[slots["slot"].to_numpy()] = np.log2(slots["bags"].to_numpy()) + 1
     shared = bags_left.sparkSession.sparkContext.broadcast(commonness)
     rare = bags_left.mapInArrow(
-        lambda batches: rarest(batches, shared.value, least), "node binary, member bigint, place bigint, size bigint"
+        lambda batches: rarest(batches, shared.value, least), "node binary, member bigint, place bigint, size bigint, indexed boolean"
     )
     rare = stored(rare.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rare")
     # Texts of the largest class around a member meet only those of other classes.
-    held = rare.groupBy("member", "root").agg(F.count(F.lit(1)).alias("texts"))
-    held = held.groupBy("member").agg(F.max(F.struct("texts", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("classes"))
-    mixed = stored(rare.join(held.where("classes > 1").drop("classes"), "member"), "rare")
+    held = rare.groupBy("member", "root").agg(F.count(F.lit(1)).alias("texts"), F.max("indexed").alias("indexed"))
+    held = held.groupBy("member").agg(
+        F.max(F.struct("texts", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("classes"), F.max("indexed").alias("met")
+    )
+    mixed = stored(rare.join(held.where("classes > 1 AND met").select("member", "main"), "member"), "rare")
     # The members up to the shared one are in one bag only, which bounds the overlap.
-    may_be_alike = f"""a.member = b.member AND a.root <> b.root AND (b.root = b.main OR a.node < b.node)
+    may_be_alike = f"""a.member = b.member AND a.root <> b.root AND (a.size, a.node) < (b.size, b.node)
         AND least(a.size - a.place, b.size - b.place) * (1 + {least}) >= {least} * (a.size + b.size) - 1e-6"""
-    pairs = mixed.where("root <> main").alias("a").join(mixed.alias("b"), F.expr(may_be_alike))
-    return pairs.select("a.node", F.col("b.node").alias("hub")).distinct()
+    smaller, others = mixed.where("indexed"), mixed.where("root <> main")
+
+    def met(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.alias("a").join(right.alias("b"), F.expr(may_be_alike)).select("a.node", F.col("b.node").alias("hub"))
+
+    return met(smaller.where("root <> main"), mixed).unionByName(met(smaller.where("root = main"), others)).distinct()
 
 
 def similar_texts(nodes: DataFrame, rows: DataFrame, least: float) -> DataFrame:

@@ -79,6 +79,13 @@ def test_rare_shingles_find_every_similar_pair(spark, edited_texts):
     assert len(pairs) == len(set(pairs)) < len(texts) ** 2 / 8
 
 
+def test_a_common_passage_brings_no_pairs(spark):
+    common = " ".join(f"c{i}" for i in range(140))
+    pages = [(f"{' '.join(f'a{page}w{i}' for i in range(15))} {common} {' '.join(f'b{page}w{i}' for i in range(9))}",) for page in range(300)]
+    packed = spark.createDataFrame(pages, "text string").mapInArrow(pack_bags, "node binary, shingles binary, counts binary")
+    assert rare_shingle_pairs(packed, spark.createDataFrame([], "node binary, root binary"), 0.8).isEmpty()
+
+
 def ngram_counts(text, most):
     return Counter(tuple(text[i : i + n]) for n in range(1, most + 1) for i in range(len(text) - n + 1))
 

@@ -10,6 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_BYTES = "8m"
+# Blocks from this size on go back to the system once freed, also in a worker that waits for its next task.
+KEPT_BYTES = "1000000"
 
 
 def unused_name(df: DataFrame, wish: str) -> str:
@@ -30,8 +32,13 @@ def sent_once(spark: SparkSession, value: Any) -> Callable[[], Any]:
 
 
 def send_small_batches(spark: SparkSession) -> None:
-    """Bound the bytes that a Python worker is sent at once, for this session.
+    """Bound the bytes that a Python worker is sent at once and the memory it keeps, for this session.
 
     A batch is held several times, in the JVM and in the worker, in memory beside the heap.
     """
+    spark.sparkContext.environment |= {
+        "MALLOC_MMAP_THRESHOLD_": KEPT_BYTES,
+        "MALLOC_TRIM_THRESHOLD_": KEPT_BYTES,
+        "ARROW_DEFAULT_MEMORY_POOL": "system",
+    }
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)

@@ -119,6 +119,7 @@ def ingest_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Current raw tables after streaming every landed archive in arrival order."""
     store = TableStore(spark, fresh_folder(spark, "raw-stream"))
     checkpoint = fresh_folder(spark, "raw-stream-checkpoint")
-    stream = archive_stream(spark, folder, pattern=f"{ARCHIVES}.parquet")
+    # The table may be one file or a folder of files; only a glob lets a stream read both.
+    stream = archive_stream(spark, f"{folder.rstrip('/')}/{{{ARCHIVES}.parquet}}")
     run_until_done(start_ingest(store, stream, checkpoint))
     return current_tables(store)

@@ -1,12 +1,15 @@
 """Archive ingest as a stream: stops and restarts end in the batch load's tables."""
 
+import glob
 import os
 import time
 
+import pytest
+
 from canteiro.plans.ingest import current_tables, ingest_archives
 from canteiro.plans.store import TableStore
 from canteiro.session import fresh_folder
-from canteiro.streaming.archives import archive_stream, run_until_done, start_ingest
+from canteiro.streaming.archives import archive_stream, ingest_archive_stream, run_until_done, start_ingest
 from conftest import values
 from test_archives import AREA_HEADER, AREA_ROWS, WORK_HEADER, WORK_ROWS, archive_rows, csv_bytes, zip_bytes
 
@@ -46,6 +49,18 @@ def test_stream_with_stops_equals_batch_load(spark):
     assert {r.table_name: r.caminho for r in current_tables(store).collect()} == {"obras": "3.zip", "areas": "5.zip"}
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_archive_table_is_streamed_from_a_file_or_a_folder(spark, scratch, files):
+    archives = archive_rows(spark, landed_archives())
+    archives.repartition(files).write.parquet(f"{scratch}/arquivos.parquet")
+    if files == 1:
+        written, = glob.glob(f"{scratch}/arquivos.parquet/*.parquet")
+        os.makedirs(f"{scratch}/one")
+        os.link(written, f"{scratch}/one/arquivos.parquet")
+    found = ingest_archive_stream(spark, f"{scratch}/one" if files == 1 else scratch)
+    assert {r.table_name: r.caminho for r in found.collect()} == {"obras": "3.zip", "areas": "5.zip"}
+
+
 def test_stream_of_landed_zip_files(spark):
     from canteiro.sources.archives import landed_archives
     from canteiro.streaming.archives import landed_archive_stream

@@ -3,6 +3,9 @@
 The table is a set of rows with the number of the refresh that wrote them. Each refresh
 adds the new rows of the changed works, and their ids, which hide the older rows. So a
 refresh writes as much as has changed, and a reader needs one join with the changed ids.
+
+Joins are by sorting. Spark judges a table by its compressed files, so it would send works
+and ids many times larger than its limit through the driver at every refresh.
 """
 
 from __future__ import annotations
@@ -40,7 +43,7 @@ def current_base(store: TableStore) -> DataFrame:
     rows = store.read(BASE_NAMESPACE, ROWS, ROWS_SCHEMA)
     changed = store.read(BASE_NAMESPACE, CHANGED, CHANGED_SCHEMA)
     latest = changed.groupBy(F.col(WORK_KEY).alias("_key")).agg(F.max(VERSION).alias("_latest"))
-    kept = rows.join(latest, F.col(WORK_KEY).eqNullSafe(F.col("_key")), "left")
+    kept = rows.join(latest.hint("merge"), F.col(WORK_KEY).eqNullSafe(F.col("_key")), "left")
     return kept.where(F.col("_latest").isNull() | (F.col(VERSION) == F.col("_latest"))).select(*WORK_COLUMNS, *AREA_COLUMNS)
 
 
@@ -67,7 +70,7 @@ def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _of_works(table: DataFrame, keys: DataFrame) -> DataFrame:
-    keys = keys.select(F.col(WORK_KEY).alias("_key"))
+    keys = keys.select(F.col(WORK_KEY).alias("_key")).hint("merge")
     return table.join(keys, F.col(WORK_KEY).eqNullSafe(F.col("_key")), "left_semi")
 
 
@@ -101,7 +104,7 @@ def refresh_base(store: TableStore, caminho: str, cutoff: dt.date = DEFAULT_CUTO
         changed = spark.createDataFrame([], T.StructType([CHANGED_SCHEMA[0]]))
         old, rows_before = spark.createDataFrame([], T.StructType(TEXTS)), 0
 
-    path = store.stage(works.join(areas, WORK_KEY, "left").select(*WORK_COLUMNS, *AREA_COLUMNS, F.lit(version).cast("long").alias(VERSION)))
+    path = store.stage(works.join(areas.hint("merge"), WORK_KEY, "left").select(*WORK_COLUMNS, *AREA_COLUMNS, F.lit(version).cast("long").alias(VERSION)))
     more = F.col("_more")
     gained, lost, ids = differing_rows(old, spark.read.schema(ROWS_SCHEMA).parquet(path).drop(VERSION)).agg(
         F.coalesce(F.sum(F.when(more > 0, more)), F.lit(0)), F.coalesce(F.sum(F.when(more < 0, -more)), F.lit(0)), F.count_distinct(WORK_KEY)

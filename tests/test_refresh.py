@@ -52,3 +52,10 @@ def test_refreshes_equal_full_builds(spark, scratch, monkeypatch):
     written = store.read(BASE_NAMESPACE, refresh.ROWS, refresh.ROWS_SCHEMA)
     ids = {v: sorted(r.obra_id or "" for r in written.where(f"{refresh.VERSION} = {v}").collect()) for v in range(1, 5)}
     assert ids == {1: ["", "1", "1", "2"], 2: [], 3: ["", "", "1", "3"], 4: ["1", "3"]}
+
+
+def test_changed_works_are_joined_without_the_driver(spark, capsys):
+    ids = spark.range(3).selectExpr("string(id) obra_id")
+    refresh._of_works(ids, ids).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -253,3 +253,11 @@ def test_stale_tables_stand_in_only_where_allowed(spark, scratch):
     sound = zip_bytes([("obras.csv", b"obra_id;uf\n1;SP\n"), ("areas.csv", b"obra_id;metragem\n1;5\n")])
     archives = archive_rows(spark, [("1.zip", sound), ("2.zip", b"")])
     assert [r["resultado"] for r in ingest_archives(store, archives, allow_stale=False)] == ["loaded", "failed"]
+
+
+def test_python_gets_few_archives_at_once(spark):
+    # Made-up contents of 5 MB each.
+    archives = spark.range(0, 6, 1, 1).selectExpr("string(id) caminho", "cast(repeat('x', 5000000) as binary) conteudo")
+    arch.list_members(archives)
+    sizes = archives.mapInPandas(lambda batches: (b[["caminho"]].assign(caminho=str(len(b))) for b in batches), "caminho string")
+    assert max(int(r.caminho) for r in sizes.collect()) <= 2

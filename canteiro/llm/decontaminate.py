@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from canteiro.llm.tables import send_small_batches, sent_once, unused_name
+from canteiro.llm.tables import send_small_batches, sent_once, unused_name, with_column
 from canteiro.llm.words import WORD, words
-from canteiro.sources.tables import read_table
+from canteiro.sources.tables import read_table, stored
 
 WINDOW = 10
 WORDS_PER_AUTOMATON = 500_000
@@ -147,11 +147,6 @@ def automata(benchmark: DataFrame, item: str, text: str, window: int, most_words
         yield ItemAutomaton(block, window)
 
 
-def with_column(batch: pa.RecordBatch, name: str, values: list) -> pa.RecordBatch:
-    field = batch.schema.field(name)
-    return batch.set_column(batch.schema.get_field_index(name), field, pa.array(values, field.type))
-
-
 ADDED = ("n_words", "passages", "items")
 SPANS = "array<struct<first_word:int,end_word:int,longest_match:int>>"
 
@@ -226,7 +221,8 @@ def remove_benchmark_passages(
     own = {name: unused_name(df, f"{name}_of_row") for name in ADDED if name in df.columns}
     found = find_benchmark_passages(df.withColumnsRenamed(own), benchmark, window=window)
     covered = F.aggregate("passages", F.lit(0), lambda n, p: n + p["end_word"] - p["first_word"])
-    kept = found.where(covered <= most_coverage * F.col("n_words"))
+    # Written first: steps chained in one task would each hold a Python worker, and its memory, on every core.
+    kept = stored(found.where(covered <= most_coverage * F.col("n_words")), "passages")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

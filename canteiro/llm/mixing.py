@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from canteiro.llm.ranks import LEAST_BUCKETS, bucket_starts, running_total
-from canteiro.llm.tables import unused_name
+from canteiro.llm.tables import send_small_batches, unused_name, with_column
 from canteiro.sources.tables import read_table, stored
 
 MOST_EPOCHS = 3
@@ -120,9 +121,13 @@ def mix_sources(
     for shard in range(shards):
         for s, quota in apportion(targets, blocks * (shard + 1) // shards).items():
             ends[s].append(min(quota * block, MOST_EPOCHS * sizes[s]))
-    plan = spark.createDataFrame(
-        [("" if s is None else f"={s}", t, ends[s]) for s, t in targets.items()],
-        "_source string, target double, _ends array<bigint>",
+    # As an Arrow table, which Spark reads without Python workers.
+    plan = pa.table(
+        {
+            "_source": pa.array(["" if s is None else f"={s}" for s in targets], pa.string()),
+            "target": pa.array(targets.values(), pa.float64()),
+            "_ends": pa.array([ends[s] for s in targets], pa.list_(pa.int64())),
+        }
     )
 
     laid = running_total(rows, ["_source"], "_bucket", ["_shuffled"], F.col("_words"), starts, "_before", "source_size")
@@ -130,22 +135,15 @@ def mix_sources(
         shard AS shard,
         greatest(0L, if(shard = 0, 0L, _ends[shard - 1]) - (_before + epoch * source_size)) AS first_word,
         least(_words, stop - (_before + epoch * source_size)) AS end_word)))), s -> s.first_word < s.end_word)"""
-    return laid.join(F.broadcast(plan), "_source").select(
+    return laid.join(F.broadcast(spark.createDataFrame(plan)), "_source").select(
         "_row.*", "source_size", "target", F.expr(stretch.format(epochs=MOST_EPOCHS - 1)).alias("spans")
     )
 
 
-@F.pandas_udf(T.StringType())
-def words_between(text: pd.Series, words: pd.Series, first: pd.Series, end: pd.Series) -> pd.Series:
-    """The part of each text from word ``first`` up to word ``end``; all ``words`` of it leave it as it is."""
-
-    def cut(value: str, count: int, a: int, b: int) -> str:
-        if (a, b) == (0, count):
-            return value
-        places = [m.span() for m in re.finditer(WORD, value)][a:b]
-        return value[places[0][0] : places[-1][1]]
-
-    return pd.Series([cut(*row) for row in zip(text, words, first, end, strict=True)], dtype=object)
+def words_between(value: str, first: int, end: int) -> str:
+    """The part of a text from word ``first`` up to word ``end``."""
+    places = [m.span() for m in re.finditer(WORD, value)][first:end]
+    return value[places[0][0] : places[-1][1]]
 
 
 def mixed_documents(df: DataFrame, seed: int = 29) -> DataFrame:
@@ -154,16 +152,29 @@ def mixed_documents(df: DataFrame, seed: int = 29) -> DataFrame:
     Columns stay as they are; ``n_chars`` follows a cut text. Rows without words are
     in no block, so they are left out.
     """
+    send_small_batches(df.sparkSession)
     size = unused_name(df, "mix_words")
     mixed = mix_sources(df.withColumn(size, F.regexp_count("text", F.lit(WORD))), size, seed=seed)
-    span = unused_name(mixed, "span")
-    taken = mixed.withColumn(span, F.explode("spans")).withColumn(
-        "text", words_between("text", size, f"{span}.first_word", f"{span}.end_word")
+    span, first, end = (unused_name(mixed, name) for name in ("span", "first_word", "end_word"))
+    taken = mixed.withColumn(span, F.explode("spans")).select(
+        *df.columns, size, F.col(f"{span}.first_word").alias(first), F.col(f"{span}.end_word").alias(end)
     )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, starts, ends = (batch.column(c).to_numpy() for c in (size, first, end))
+            parts = np.flatnonzero(ends - starts < sizes)
+            if len(parts):
+                texts = batch.column("text").to_pylist()
+                for i in parts:
+                    texts[i] = words_between(texts[i], starts[i], ends[i])
+                batch = with_column(batch, "text", texts)
+            yield batch
+
+    taken = taken.mapInArrow(cut, T.StructType([T.StructField(f.name, f.dataType) for f in taken.schema]))
     if "n_chars" in df.columns:
-        cut = F.col(f"{span}.end_word") - F.col(f"{span}.first_word") < F.col(size)
         length = F.length("text").cast(df.schema["n_chars"].dataType)
-        taken = taken.withColumn("n_chars", F.when(cut, length).otherwise(F.col("n_chars")))
+        taken = taken.withColumn("n_chars", F.when(F.col(end) - F.col(first) < F.col(size), length).otherwise(F.col("n_chars")))
     return taken.select(*df.columns)
 
 

@@ -1,4 +1,4 @@
-"""Clash-free column names, and values that tasks share."""
+"""Clash-free column names, values that tasks share, and the batches that Python workers get."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import pickle
 from collections.abc import Callable
 from typing import Any
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,12 @@ def unused_name(df: DataFrame, wish: str) -> str:
     return wish
 
 
+def with_column(batch: pa.RecordBatch, name: str, values: list) -> pa.RecordBatch:
+    """The batch with new ``values`` in its column ``name``, which keeps its type."""
+    field = batch.schema.field(name)
+    return batch.set_column(batch.schema.get_field_index(name), field, pa.array(values, field.type))
+
+
 def sent_once(spark: SparkSession, value: Any) -> Callable[[], Any]:
     """Send ``value`` to each executor once; the result gives it to a task.
 
